@@ -74,3 +74,97 @@ def survey_results_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     hospitals = staging.staging_hospitals(landing)
     geo = marts.geography_dimension(hospitals, lookup_table(spark, data_dir))
     return marts.survey_results_fact(staging.staging_survey_responses(landing), hospitals, geo)
+
+
+def _models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    from wardstat.plans.refresh import compute_models
+
+    return compute_models(landing_table(spark, data_dir), lookup_table(spark, data_dir))
+
+
+def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild all views and mart tables under a fresh warehouse folder; rows per model."""
+    from wardstat.plans.refresh import refresh_warehouse
+
+    wh = refresh_warehouse(
+        landing_table(spark, data_dir), lookup_table(spark, data_dir), work_folder(spark, "warehouse")
+    )
+    return wh.row_counts()
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 23 assertions over the six models with failures and pass/fail."""
+    from wardstat.plans.checks import data_quality_report as report
+
+    return report(_models(spark, data_dir))
+
+
+def duplicate_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated values behind the four uniqueness assertions."""
+    from wardstat.plans.checks import duplicate_key_violations as dups
+
+    return dups(_models(spark, data_dir))
+
+
+def star_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecards with an overall star rating outside one to five."""
+    from wardstat.plans.checks import star_range_violations as check
+
+    return check(_models(spark, data_dir)["survey_results_fact"])
+
+
+def percent_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecards with an 'always' percent outside 0 to 100."""
+    from wardstat.plans.checks import percent_range_violations as check
+
+    return check(_models(spark, data_dir)["survey_results_fact"])
+
+
+def fact_dimension_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecards that miss their geography row or current hospital version."""
+    from wardstat.plans.checks import fact_dimension_orphans as check
+
+    m = _models(spark, data_dir)
+    return check(m["survey_results_fact"], m["geography_dimension"], m["hospital_history_scd2"])
+
+
+def scd2_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facilities whose type-2 history breaks interval rules."""
+    from wardstat.plans.checks import scd2_integrity_check as check
+
+    return check(marts.hospital_history_scd2(landing_table(spark, data_dir)))
+
+
+def hospital_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL-safe surrogate key of every latest hospital row."""
+    from wardstat.plans.checks import hospital_surrogate_keys as keys
+
+    return keys(staging.staging_hospitals(landing_table(spark, data_dir)))
+
+
+def pivot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filled and missing measure cells per scorecard."""
+    from wardstat.plans.checks import pivot_coverage as coverage
+
+    return coverage(_models(spark, data_dir)["survey_results_fact"])
+
+
+def percent_composite_sum_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer-percent groups that do not add up to about 100."""
+    from wardstat.plans.checks import percent_composite_sum_check as check
+
+    return check(_models(spark, data_dir)["survey_results_fact"])
+
+
+def lookup_unmatched_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State codes of latest hospital rows that the lookup does not know."""
+    from wardstat.plans.checks import lookup_unmatched_states as check
+
+    return check(staging.staging_hospitals(landing_table(spark, data_dir)), lookup_table(spark, data_dir))
+
+
+def hospital_location_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facilities whose location changed across their type-2 history."""
+    from wardstat.plans.checks import hospital_location_moves as moves
+
+    return moves(marts.hospital_history_scd2(landing_table(spark, data_dir)))
