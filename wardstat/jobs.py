@@ -168,3 +168,138 @@ def hospital_location_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     from wardstat.plans.checks import hospital_location_moves as moves
 
     return moves(marts.hospital_history_scd2(landing_table(spark, data_dir)))
+
+
+def cast_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per typed column, non-NULL texts that fail the staging cast, across all loads."""
+    from wardstat.plans.diagnostics import cast_failure_profile as report
+
+    return report(landing_table(spark, data_dir))
+
+
+def landing_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing rows repeated with every column equal."""
+    from wardstat.plans.diagnostics import landing_exact_duplicates as report
+
+    return report(landing_table(spark, data_dir))
+
+
+def facility_id_zero_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility ids that are another id without its leading zeros."""
+    from wardstat.plans.diagnostics import facility_id_zero_variants as report
+
+    return report(landing_table(spark, data_dir))
+
+
+def facility_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility names that differ only in case or white space."""
+    from wardstat.plans.diagnostics import facility_name_variants as report
+
+    return report(landing_table(spark, data_dir))
+
+
+def measure_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw measure ids that miss the pivot only by case or white space."""
+    from wardstat.plans.diagnostics import measure_id_variants as report
+
+    return report(landing_table(spark, data_dir))
+
+
+def measure_question_rewordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure ids seen with more than one question or answer text."""
+    from wardstat.plans.diagnostics import measure_question_rewordings as report
+
+    landing = landing_table(spark, data_dir)
+    return report(staging.staging_measures(landing), landing)
+
+
+def unlisted_measure_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-response measures that no scorecard column maps."""
+    from wardstat.plans.diagnostics import unlisted_measure_usage as report
+
+    return report(staging.staging_survey_responses(landing_table(spark, data_dir)))
+
+
+def footnote_suppression_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Footnoted suppressions by measure type and footnote over the latest raw rows."""
+    from wardstat.plans.diagnostics import footnote_suppression_summary as report
+
+    return report(landing_table(spark, data_dir))
+
+
+def release_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facilities, loads and rows per survey period found in landing."""
+    from wardstat.plans.diagnostics import release_summary as report
+
+    return report(landing_table(spark, data_dir))
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loader's per-file row counts against the landing rows per load instant."""
+    from wardstat.plans.diagnostics import load_reconciliation as report
+    from wardstat.sources.tables import read_load_log
+
+    return report(read_load_log(spark, data_dir), landing_table(spark, data_dir))
+
+
+def facility_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute changes of each facility between consecutive loads."""
+    from wardstat.plans.history import facility_change_log as report
+
+    return report(landing_table(spark, data_dir))
+
+
+def reverted_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facilities whose name went back to an earlier value."""
+    from wardstat.plans.history import reverted_facilities as report
+
+    landing = landing_table(spark, data_dir)
+    return report(landing, staging.staging_hospitals(landing), marts.hospital_history_scd2(landing))
+
+
+# Load instant at which the point-in-time job looks at the staging responses.
+AS_OF = "2024-07-01 00:00:00"
+
+
+def responses_as_of(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Staging responses as of a load instant (default mid-2024)."""
+    from wardstat.plans.history import responses_as_of as report
+
+    return report(landing_table(spark, data_dir), as_of)
+
+
+def hospital_version_at_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each latest response with the hospital version valid when it was loaded."""
+    from wardstat.plans.history import hospital_version_at_load as report
+
+    landing = landing_table(spark, data_dir)
+    return report(staging.staging_survey_responses(landing), marts.hospital_history_scd2(landing))
+
+
+def stale_reload_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest responses that came from a late load of an older survey period."""
+    from wardstat.plans.history import stale_reload_overrides as report
+
+    return report(landing_table(spark, data_dir))
+
+
+def mixed_period_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecards whose measures come from more than one survey period."""
+    from wardstat.plans.history import mixed_period_scorecards as report
+
+    m = _models(spark, data_dir)
+    return report(m["staging_survey_responses"], m["survey_results_fact"])
+
+
+def score_change_between_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each linear score between the two most recent survey periods."""
+    from wardstat.plans.history import score_change_between_periods as report
+
+    return report(landing_table(spark, data_dir))
+
+
+def star_rating_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospitals whose overall star rating changed between their two latest periods."""
+    from wardstat.plans.history import star_rating_movers as report
+
+    return report(landing_table(spark, data_dir))
