@@ -303,3 +303,32 @@ def star_rating_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     from wardstat.plans.history import star_rating_movers as report
 
     return report(landing_table(spark, data_dir))
+
+
+def _load_run(spark: SparkSession, data_dir: str, root: str):
+    from wardstat.plans.loading import load_drop_files
+    from wardstat.sources.tables import read_drop_listing, read_load_log
+
+    return load_drop_files(
+        read_drop_listing(spark, data_dir), read_load_log(spark, data_dir), f"{root}/landing", f"{root}/load_log"
+    )
+
+
+def drop_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the drop files not yet loaded and append their rows; returns the appended rows."""
+    return _load_run(spark, data_dir, work_folder(spark, "drop_load")).appended
+
+
+def drop_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the drop files and report per file whether it was skipped, rejected or loaded."""
+    return _load_run(spark, data_dir, work_folder(spark, "drop_load")).outcomes
+
+
+def width_violation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every over-wide field of the unloaded drop files, written to a quarantine folder."""
+    from wardstat.plans.loading import quarantine_violations
+    from wardstat.sources.tables import read_drop_listing, read_load_log
+
+    return quarantine_violations(
+        read_drop_listing(spark, data_dir), read_load_log(spark, data_dir), work_folder(spark, "quarantine")
+    )
