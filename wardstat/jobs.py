@@ -332,3 +332,29 @@ def width_violation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_violations(
         read_drop_listing(spark, data_dir), read_load_log(spark, data_dir), work_folder(spark, "quarantine")
     )
+
+
+def daily_drop_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load new drop files, rebuild every model, run the assertions; rows and failed checks per model."""
+    from wardstat.plans.refresh import daily_refresh
+    from wardstat.sources.tables import read_drop_listing, read_load_log
+
+    return daily_refresh(
+        read_drop_listing(spark, data_dir),
+        read_load_log(spark, data_dir),
+        landing_table(spark, data_dir),
+        lookup_table(spark, data_dir),
+        work_folder(spark, "daily_refresh"),
+    )
+
+
+def drop_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the stored drop listing into a landing target of its own until caught up."""
+    from wardstat.sources.drop_files import listing_stream
+    from wardstat.sources.tables import read_load_log
+    from wardstat.streaming.ingest import ingest_drop_stream, ingested_rows
+
+    root = work_folder(spark, "drop_stream")
+    listing = listing_stream(spark, data_dir, "survey_files.parquet")
+    ingest_drop_stream(listing, read_load_log(spark, data_dir), f"{root}/target", f"{root}/checkpoint")
+    return ingested_rows(listing, f"{root}/target")

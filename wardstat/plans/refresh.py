@@ -87,3 +87,33 @@ def refresh_summary(warehouse: Warehouse) -> DataFrame:
     return warehouse.row_counts().join(failed, "model", "left").select(
         "model", "row_count", F.coalesce(F.col("failed_checks"), F.lit(0)).cast("int").alias("failed_checks")
     )
+
+
+def daily_refresh(
+    files: DataFrame,
+    load_log: DataFrame,
+    landing: DataFrame,
+    lookup: DataFrame,
+    root: str,
+) -> DataFrame:
+    """End to end: load new drop files, rebuild every model, run the assertions, summarise.
+
+    New rows go to `root/landing` and outcomes to `root/load_log`; the log read for skipping
+    is `load_log` plus those outcomes, so a second run over the same files appends nothing.
+    The landing used for the rebuild is `landing` plus everything appended under `root`.
+    """
+    from wardstat.plans.loading import (
+        load_drop_files,
+        prepare_load_targets,
+        read_appended_landing,
+        read_load_entries,
+    )
+
+    spark = files.sparkSession
+    landing_dir, log_dir = f"{root}/landing", f"{root}/load_log"
+    prepare_load_targets(spark, landing_dir, log_dir)
+    full_log = load_log.unionByName(read_load_entries(spark, log_dir))
+    load_drop_files(files, full_log, landing_dir, log_dir)
+    all_landing = landing.unionByName(read_appended_landing(spark, landing_dir))
+    warehouse = refresh_warehouse(all_landing, lookup, f"{root}/warehouse")
+    return refresh_summary(warehouse)
