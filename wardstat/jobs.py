@@ -358,3 +358,98 @@ def drop_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = listing_stream(spark, data_dir, "survey_files.parquet")
     ingest_drop_stream(listing, read_load_log(spark, data_dir), f"{root}/target", f"{root}/checkpoint")
     return ingested_rows(listing, f"{root}/target")
+
+
+def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _models(spark, data_dir)["survey_results_fact"]
+
+
+def region_state_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospital counts and mean scores per region and state."""
+    from wardstat.plans.analytics import region_state_scorecard as report
+
+    return report(_fact(spark, data_dir))
+
+
+def domain_scores_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, min and max linear score of each domain per region."""
+    from wardstat.plans.analytics import domain_scores_by_region as report
+
+    return report(_fact(spark, data_dir))
+
+
+def star_distribution_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospitals at each overall star level per region."""
+    from wardstat.plans.analytics import star_distribution_by_region as report
+
+    return report(_fact(spark, data_dir))
+
+
+def top_hospitals_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best hospitals per state by recommendation score."""
+    from wardstat.plans.analytics import top_hospitals_per_state as report
+
+    return report(_fact(spark, data_dir))
+
+
+def hospital_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National percentile rank of each hospital's overall-rating linear score."""
+    from wardstat.plans.analytics import hospital_percentile_rank as report
+
+    return report(_fact(spark, data_dir))
+
+
+def survey_volume_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey volume and response rates per state."""
+    from wardstat.plans.analytics import survey_volume_by_state as report
+
+    return report(_fact(spark, data_dir))
+
+
+def linear_score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise correlation of the nine domain linear scores."""
+    from wardstat.plans.analytics import linear_score_correlations as report
+
+    return report(_fact(spark, data_dir))
+
+
+def state_outlier_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospitals more than three standard deviations from their state's mean."""
+    from wardstat.plans.analytics import state_outlier_hospitals as report
+
+    return report(_fact(spark, data_dir))
+
+
+def approx_distinct_facilities_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct facility ids per state over the whole landing log."""
+    from wardstat.plans.analytics import approx_distinct_facilities_by_state as report
+
+    return report(landing_table(spark, data_dir))
+
+
+def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of each domain linear score."""
+    from wardstat.plans.analytics import approx_score_quantiles as report
+
+    return report(_fact(spark, data_dir))
+
+
+def heavy_hitter_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility ids that hold more than 1% of the landing log."""
+    from wardstat.plans.analytics import heavy_hitter_facilities as report
+
+    return report(landing_table(spark, data_dir))
+
+
+def stratified_facility_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible region-stratified 10% sample of scorecards."""
+    from wardstat.plans.analytics import stratified_facility_sample as report
+
+    return report(_fact(spark, data_dir))
+
+
+def scorecard_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the scorecards partitioned by region and state; rows per partition."""
+    from wardstat.plans.analytics import export_partitioned
+
+    return export_partitioned(_fact(spark, data_dir), work_folder(spark, "scorecard_export"))
