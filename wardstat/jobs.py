@@ -453,3 +453,29 @@ def scorecard_partitioned_export(spark: SparkSession, data_dir: str) -> DataFram
     from wardstat.plans.analytics import export_partitioned
 
     return export_partitioned(_fact(spark, data_dir), work_folder(spark, "scorecard_export"))
+
+
+# Load instant that splits landing into an already-stored part and newly arrived rows.
+CUTOFF = "2025-01-01 00:00:00"
+
+
+def scd2_incremental_merge(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Store the history of rows before `cutoff`, merge the later rows into it, return it."""
+    from wardstat.plans.incremental import merge_history, read_history, split_at, write_history
+
+    path = work_folder(spark, "hospital_history")
+    old, new = split_at(landing_table(spark, data_dir), cutoff)
+    write_history(old, path)
+    merge_history(new, path)
+    return read_history(spark, path)
+
+
+def responses_incremental_upsert(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Store the latest responses of rows before `cutoff`, upsert the later rows, return them."""
+    from wardstat.plans.incremental import merge_responses, read_responses, split_at, write_responses
+
+    path = work_folder(spark, "latest_responses")
+    old, new = split_at(landing_table(spark, data_dir), cutoff)
+    write_responses(old, path)
+    merge_responses(new, path)
+    return read_responses(spark, path)
