@@ -41,3 +41,13 @@ def date_key(c: Column | str) -> Column:
     """Date as the integer YYYYMMDD (NULL stays NULL); computed from date parts, not formatting."""
     c = _col(c)
     return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("int")
+
+
+def hour_start(ts: Column | str) -> Column:
+    """Start of the whole hour holding a timestamp_ntz, computed without any time zone.
+
+    `date_trunc` returns a zoned timestamp and would move instants that fall into a
+    daylight-saving gap of the session zone.
+    """
+    s = _col(ts).cast("string")
+    return F.concat(F.substring(s, 1, 13), F.lit(":00:00")).cast("timestamp_ntz")

@@ -479,3 +479,47 @@ def responses_incremental_upsert(spark: SparkSession, data_dir: str, cutoff: str
     write_responses(old, path)
     merge_responses(new, path)
     return read_responses(spark, path)
+
+
+def _landing_stream(spark: SparkSession, data_dir: str):
+    from wardstat.streaming.sources import landing_stream
+
+    return landing_stream(spark, data_dir, "survey_landing.parquet")
+
+
+def streaming_latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the latest typed response per key current from the landing stream."""
+    from wardstat.plans.incremental import read_responses
+    from wardstat.streaming.maintain import maintain_latest_responses
+
+    root = work_folder(spark, "stream_latest")
+    maintain_latest_responses(_landing_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
+    return read_responses(spark, f"{root}/table")
+
+
+def streaming_hospital_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain the type-2 hospital history from the landing stream."""
+    from wardstat.plans.incremental import read_history
+    from wardstat.streaming.maintain import maintain_history
+
+    root = work_folder(spark, "stream_history")
+    maintain_history(_landing_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
+    return read_history(spark, f"{root}/table")
+
+
+def streaming_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly landing rows, facilities and measures, maintained from the landing stream."""
+    from wardstat.streaming.monitor import read_monitor, run_load_monitor
+
+    root = work_folder(spark, "stream_monitor")
+    run_load_monitor(_landing_stream(spark, data_dir), root, f"{root}/checkpoint")
+    return read_monitor(spark, root)
+
+
+def streaming_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed values outside their range, appended to an alert table as rows stream in."""
+    from wardstat.streaming.alerts import stream_alerts
+
+    root = work_folder(spark, "stream_alerts")
+    stream_alerts(_landing_stream(spark, data_dir), f"{root}/alerts", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/alerts")

@@ -1,0 +1,24 @@
+-- The streamed history equals the type-2 history rebuilt from every landing row.
+WITH versions AS (
+    SELECT facility_id, facility_name, address, city, state, zip_code, county_parish, telephone_number,
+           min(_loaded_at) AS valid_from
+    FROM survey_landing
+    GROUP BY ALL
+), ordered AS (
+    SELECT *,
+           lead(valid_from) OVER w AS next_from,
+           row_number() OVER w AS pos,
+           count(*) OVER (PARTITION BY facility_id) AS n
+    FROM versions
+    WINDOW w AS (PARTITION BY facility_id
+                 ORDER BY valid_from ASC NULLS LAST,
+                          facility_name ASC NULLS FIRST, address ASC NULLS FIRST, city ASC NULLS FIRST,
+                          state ASC NULLS FIRST, zip_code ASC NULLS FIRST, county_parish ASC NULLS FIRST,
+                          telephone_number ASC NULLS FIRST)
+)
+SELECT md5(facility_id || '|' || strftime(valid_from, '%Y-%m-%d %H:%M:%S.%g')) AS hospital_version_key,
+       facility_id, facility_name, address, city, state, zip_code, county_parish, telephone_number,
+       valid_from,
+       CASE WHEN pos = n THEN TIMESTAMP '9999-12-31 00:00:00' ELSE next_from END AS valid_to,
+       pos = n AS is_current
+FROM ordered
