@@ -523,3 +523,35 @@ def streaming_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_folder(spark, "stream_alerts")
     stream_alerts(_landing_stream(spark, data_dir), f"{root}/alerts", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/alerts")
+
+
+def star_rating_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict overall star ratings of held-out hospitals from their other measures."""
+    from wardstat.plans.learning import star_rating_classifier as model
+
+    return model(_fact(spark, data_dir))
+
+
+def hospital_peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peer clusters of hospitals with similar domain-score profiles."""
+    from wardstat.plans.learning import peer_clusters
+
+    return peer_clusters(_fact(spark, data_dir))
+
+
+def missing_score_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill every missing scorecard measure cell, with the method used."""
+    from wardstat.plans.learning import impute_missing_scores, peer_clusters
+
+    fact = _fact(spark, data_dir)
+    return impute_missing_scores(fact, peer_clusters(fact))
+
+
+def score_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomaly score and reasons per hospital from its scorecard and period changes."""
+    from wardstat.plans.history import score_change_between_periods
+    from wardstat.plans.learning import score_anomalies
+
+    landing = landing_table(spark, data_dir)
+    cells = marts.scorecard_pivot(staging.staging_survey_responses(landing))
+    return score_anomalies(cells, score_change_between_periods(landing))
