@@ -69,11 +69,8 @@ def hospital_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_results_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide scorecard fact (one row per hospital), computed in one plan."""
-    landing = landing_table(spark, data_dir)
-    hospitals = staging.staging_hospitals(landing)
-    geo = marts.geography_dimension(hospitals, lookup_table(spark, data_dir))
-    return marts.survey_results_fact(staging.staging_survey_responses(landing), hospitals, geo)
+    """The wide scorecard fact (one row per hospital)."""
+    return _models(spark, data_dir)["survey_results_fact"]
 
 
 def _models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +47,8 @@ def refresh_warehouse(landing: DataFrame, lookup: DataFrame, root: str) -> Wareh
     reads it back from storage.
     """
     hospitals = materialize_view(staging.staging_hospitals(landing), "staging_hospitals")
+    # Geography, the fact and the row counts all read the latest hospitals: keep them.
+    hospitals.persist(StorageLevel.MEMORY_AND_DISK)
     measures = materialize_view(staging.staging_measures(landing), "staging_measures")
     responses = materialize_view(staging.staging_survey_responses(landing), "staging_survey_responses")
     geography = materialize_table(marts.geography_dimension(hospitals, lookup), root, "geography_dimension", "marts")
@@ -66,8 +69,12 @@ def refresh_warehouse(landing: DataFrame, lookup: DataFrame, root: str) -> Wareh
 
 
 def compute_models(landing: DataFrame, lookup: DataFrame) -> dict[str, DataFrame]:
-    """The six models as lazy DataFrames of one plan, without publishing anything."""
-    hospitals = staging.staging_hospitals(landing)
+    """The six models as lazy DataFrames, without publishing anything.
+
+    The latest hospitals feed three models; they are kept (one small row per facility) so
+    the landing table is not ranked again for each.
+    """
+    hospitals = staging.staging_hospitals(landing).persist(StorageLevel.MEMORY_AND_DISK)
     responses = staging.staging_survey_responses(landing)
     geography = marts.geography_dimension(hospitals, lookup)
     return {
