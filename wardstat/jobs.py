@@ -552,3 +552,10 @@ def score_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = landing_table(spark, data_dir)
     cells = marts.scorecard_pivot(staging.staging_survey_responses(landing))
     return score_anomalies(cells, score_change_between_periods(landing))
+
+
+def facility_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility ids grouped into probable hospitals through shared phones or addresses."""
+    from wardstat.plans.diagnostics import facility_entity_resolution as report
+
+    return report(landing_table(spark, data_dir))

@@ -197,3 +197,39 @@ def load_reconciliation(load_log: DataFrame, landing: DataFrame) -> DataFrame:
         F.coalesce("logged_rows", F.lit(0)).cast("bigint").alias("logged_rows"),
         F.coalesce("landing_rows", F.lit(0)).cast("bigint").alias("landing_rows"),
     ).withColumn("matched", F.col("logged_rows") == F.col("landing_rows"))
+
+
+def facility_link_keys(landing: DataFrame, min_phone_digits: int = 7) -> DataFrame:
+    """(facility_id, key) pairs linking ids that share a phone number or an address.
+
+    Phones are reduced to their digits (at least `min_phone_digits`); addresses are
+    trimmed, white space collapsed and upper-cased, and paired with the first five
+    characters of the ZIP code.
+    """
+    rows = landing.where(F.col("facility_id").isNotNull())
+    digits = F.regexp_replace(F.col("telephone_number"), "[^0-9]", "")
+    phone = rows.where(F.length(digits) >= min_phone_digits).select(
+        "facility_id", F.concat(F.lit("P|"), digits).alias("key")
+    )
+    address = F.upper(F.trim(F.regexp_replace(F.col("address"), r"(?U)\s+", " ")))
+    place = rows.where(F.col("address").isNotNull() & F.col("zip_code").isNotNull()).select(
+        "facility_id", F.concat(F.lit("A|"), address, F.lit("|"), F.substring("zip_code", 1, 5)).alias("key")
+    )
+    return phone.unionByName(place).distinct()
+
+
+def facility_entity_resolution(landing: DataFrame) -> DataFrame:
+    """Group facility ids that probably name the same hospital (shared phone or address).
+
+    Groups are connected components over the shared keys; group_id is the smallest id of
+    the group and singletons form their own group.
+    """
+    from wardstat.operators.graph import connected_components
+
+    ids = landing.where(F.col("facility_id").isNotNull()).select("facility_id").distinct()
+    comp = connected_components(facility_link_keys(landing), node="facility_id", key="key")
+    labeled = ids.join(comp, "facility_id", "left").select(
+        "facility_id", F.coalesce(F.col("component"), F.col("facility_id")).alias("group_id")
+    )
+    sizes = labeled.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labeled.join(sizes, "group_id").select("facility_id", "group_id", "group_size")
