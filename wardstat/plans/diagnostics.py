@@ -25,45 +25,36 @@ CAST_RULES = [
 def cast_failure_profile(landing: DataFrame) -> DataFrame:
     """Per typed column: non-NULL texts, how many fail the staging cast, and the commonest failure.
 
-    Totals come from one aggregate pass. Only failing texts are unpivoted and grouped, with
-    partial counts before the shuffle; the example is the text with most rows, then the
-    smallest text.
+    The seven columns are unpivoted and grouped by (column, text) first, with partial
+    counts before the shuffle. Survey values repeat a lot, so the casts then run once per
+    distinct text instead of once per row. The example is the failing text with most
+    rows, then the smallest text.
     """
-    totals = landing.agg(
-        *[F.count(c).alias(f"nn_{c}") for c, _ in CAST_RULES],
-        *[F.count(F.when(F.col(c).isNotNull() & fn(c).isNull(), F.lit(1))).alias(f"f_{c}") for c, fn in CAST_RULES],
-    )
-    totals = totals.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.col(f"nn_{c}").cast("bigint").alias("non_null"),
-                        F.col(f"f_{c}").cast("bigint").alias("failed"),
-                    )
-                    for c, _ in CAST_RULES
-                ]
-            )
-        ).alias("t")
-    ).select("t.*")
-    failing = F.array(
-        *[
-            F.when(F.col(c).isNotNull() & fn(c).isNull(), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text")))
-            for c, fn in CAST_RULES
-        ]
-    )
+    spark = landing.sparkSession
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text")) for c, _ in CAST_RULES])
     texts = (
-        landing.select(F.explode(F.filter(failing, lambda x: x.isNotNull())).alias("x"))
+        landing.select(F.explode(cells).alias("x"))
         .select("x.*")
+        .where(F.col("text").isNotNull())
         .groupBy("column_name", "text")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    examples = texts.groupBy("column_name").agg(
-        F.min(F.struct((-F.col("n")).alias("neg"), F.col("text").alias("text"))).alias("best")
-    ).select("column_name", F.col("best.text").alias("example"))
-    return totals.join(examples, "column_name", "left").select(
-        "column_name", "non_null", "failed", F.when(F.col("failed") > 0, F.col("example")).alias("example")
+    fails = None
+    for c, fn in CAST_RULES:
+        cond = F.col("column_name") == F.lit(c)
+        fails = F.when(cond, fn("text").isNull()) if fails is None else fails.when(cond, fn("text").isNull())
+    texts = texts.withColumn("bad", fails)
+    per = texts.groupBy("column_name").agg(
+        F.sum("n").cast("bigint").alias("non_null"),
+        F.sum(F.when(F.col("bad"), F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("failed"),
+        F.min(F.when(F.col("bad"), F.struct((-F.col("n")).alias("neg"), F.col("text").alias("text")))).alias("best"),
+    )
+    names = spark.createDataFrame([(c,) for c, _ in CAST_RULES], "column_name string")
+    return names.join(per, "column_name", "left").select(
+        "column_name",
+        F.coalesce("non_null", F.lit(0)).cast("bigint").alias("non_null"),
+        F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed"),
+        F.col("best.text").alias("example"),
     )
 
 
