@@ -2,31 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.functions.keys import version_key
-
-
-def version_window(id_col: str, start: str, attrs: list[str]) -> Window:
-    """Versions of one id in time order: start ascending with NULL last, then the attributes
-    ascending with NULL first, so tuples first seen at the same instant still have a fixed order."""
-    return Window.partitionBy(id_col).orderBy(
-        F.col(start).asc_nulls_last(), *[F.col(a).asc_nulls_first() for a in attrs]
-    )
+from wardstat.operators.sequence import neighbour
 
 
 def validity_interval(df: DataFrame, id_col: str, start: str, attrs: list[str], open_end: Column,
                       end: str = "valid_to", current: str = "is_current") -> DataFrame:
     """Add `end` (the next version's start, or `open_end` for the last) and `current`.
 
-    A single `lead` gives both: the marker is NULL exactly when no next version exists.
+    Versions are ordered by start (NULL last), then by the attributes ascending with NULL
+    first. The next version is found per (id, day of start) with a hand-off across days
+    (`operators.sequence`), so an id with very many versions is not ordered by one task.
     """
-    w = version_window(id_col, start, attrs)
-    nxt = F.lead(F.struct(F.col(start).alias("s")), 1).over(w)
+    order = F.struct(F.col(start).isNull().alias("n"), F.col(start).alias("s"),
+                     *[F.col(a).alias(f"a{i}") for i, a in enumerate(attrs)])
+    bucket = F.struct(F.col(start).isNull().alias("n"), F.col(start).cast("date").alias("d"))
+    nxt = F.struct(F.col(start).alias("s"))
+    out = neighbour(df, id_col, order, bucket, nxt, "next", "__next")
     return (
-        df.withColumn("__next", nxt)
-        .withColumn(end, F.when(F.col("__next").isNull(), open_end).otherwise(F.col("__next.s")))
+        out.withColumn(end, F.when(F.col("__next").isNull(), open_end).otherwise(F.col("__next.s")))
         .withColumn(current, F.col("__next").isNull())
         .drop("__next")
     )
