@@ -10,10 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstat.plans import marts, staging
+from wardstat.plans import (
+    analytics,
+    checks,
+    diagnostics,
+    history,
+    incremental,
+    learning,
+    loading,
+    marts,
+    refresh,
+    staging,
+)
 from wardstat.session import work_folder
+from wardstat.sources import drop_files, tables
 from wardstat.sources.sinks import materialize_table, materialize_view
 from wardstat.sources.tables import read_landing, seed_load, table_path
+from wardstat.streaming import alerts, ingest, maintain, monitor
+from wardstat.streaming import sources as stream_sources
 
 
 def landing_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +64,7 @@ def staging_survey_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_response_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landing row typed by the staging rules, written partitioned by load date."""
-    from wardstat.plans.history import write_typed_history
-
-    return write_typed_history(landing_table(spark, data_dir), work_folder(spark, "typed_response_history"))
+    return history.write_typed_history(landing_table(spark, data_dir), work_folder(spark, "typed_response_history"))
 
 
 def geography_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,16 +86,13 @@ def survey_results_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    from wardstat.plans.refresh import compute_models
-
-    return compute_models(landing_table(spark, data_dir), lookup_table(spark, data_dir))
+    """The six models over the stored tables, as lazy DataFrames."""
+    return refresh.compute_models(landing_table(spark, data_dir), lookup_table(spark, data_dir))
 
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all views and mart tables under a fresh warehouse folder; rows per model."""
-    from wardstat.plans.refresh import refresh_warehouse
-
-    wh = refresh_warehouse(
+    wh = refresh.refresh_warehouse(
         landing_table(spark, data_dir), lookup_table(spark, data_dir), work_folder(spark, "warehouse")
     )
     return wh.row_counts()
@@ -91,167 +100,120 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 23 assertions over the six models with failures and pass/fail."""
-    from wardstat.plans.checks import data_quality_report as report
-
-    return report(_models(spark, data_dir))
+    return checks.data_quality_report(_models(spark, data_dir))
 
 
 def duplicate_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated values behind the four uniqueness assertions."""
-    from wardstat.plans.checks import duplicate_key_violations as dups
-
-    return dups(_models(spark, data_dir))
+    return checks.duplicate_key_violations(_models(spark, data_dir))
 
 
 def star_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scorecards with an overall star rating outside one to five."""
-    from wardstat.plans.checks import star_range_violations as check
-
-    return check(_models(spark, data_dir)["survey_results_fact"])
+    return checks.star_range_violations(_models(spark, data_dir)["survey_results_fact"])
 
 
 def percent_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scorecards with an 'always' percent outside 0 to 100."""
-    from wardstat.plans.checks import percent_range_violations as check
-
-    return check(_models(spark, data_dir)["survey_results_fact"])
+    return checks.percent_range_violations(_models(spark, data_dir)["survey_results_fact"])
 
 
 def fact_dimension_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scorecards that miss their geography row or current hospital version."""
-    from wardstat.plans.checks import fact_dimension_orphans as check
-
     m = _models(spark, data_dir)
-    return check(m["survey_results_fact"], m["geography_dimension"], m["hospital_history_scd2"])
+    return checks.fact_dimension_orphans(m["survey_results_fact"], m["geography_dimension"], m["hospital_history_scd2"])
 
 
 def scd2_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facilities whose type-2 history breaks interval rules."""
-    from wardstat.plans.checks import scd2_integrity_check as check
-
-    return check(marts.hospital_history_scd2(landing_table(spark, data_dir)))
+    return checks.scd2_integrity_check(marts.hospital_history_scd2(landing_table(spark, data_dir)))
 
 
 def hospital_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL-safe surrogate key of every latest hospital row."""
-    from wardstat.plans.checks import hospital_surrogate_keys as keys
-
-    return keys(staging.staging_hospitals(landing_table(spark, data_dir)))
+    return checks.hospital_surrogate_keys(staging.staging_hospitals(landing_table(spark, data_dir)))
 
 
 def pivot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled and missing measure cells per scorecard."""
-    from wardstat.plans.checks import pivot_coverage as coverage
-
-    return coverage(_models(spark, data_dir)["survey_results_fact"])
+    return checks.pivot_coverage(_models(spark, data_dir)["survey_results_fact"])
 
 
 def percent_composite_sum_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer-percent groups that do not add up to about 100."""
-    from wardstat.plans.checks import percent_composite_sum_check as check
-
-    return check(_models(spark, data_dir)["survey_results_fact"])
+    return checks.percent_composite_sum_check(_models(spark, data_dir)["survey_results_fact"])
 
 
 def lookup_unmatched_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """State codes of latest hospital rows that the lookup does not know."""
-    from wardstat.plans.checks import lookup_unmatched_states as check
-
-    return check(staging.staging_hospitals(landing_table(spark, data_dir)), lookup_table(spark, data_dir))
+    return checks.lookup_unmatched_states(staging.staging_hospitals(landing_table(spark, data_dir)), lookup_table(spark, data_dir))
 
 
 def hospital_location_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facilities whose location changed across their type-2 history."""
-    from wardstat.plans.checks import hospital_location_moves as moves
-
-    return moves(marts.hospital_history_scd2(landing_table(spark, data_dir)))
+    return checks.hospital_location_moves(marts.hospital_history_scd2(landing_table(spark, data_dir)))
 
 
 def cast_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per typed column, non-NULL texts that fail the staging cast, across all loads."""
-    from wardstat.plans.diagnostics import cast_failure_profile as report
-
-    return report(landing_table(spark, data_dir))
+    return diagnostics.cast_failure_profile(landing_table(spark, data_dir))
 
 
 def landing_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing rows repeated with every column equal."""
-    from wardstat.plans.diagnostics import landing_exact_duplicates as report
-
-    return report(landing_table(spark, data_dir))
+    return diagnostics.landing_exact_duplicates(landing_table(spark, data_dir))
 
 
 def facility_id_zero_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facility ids that are another id without its leading zeros."""
-    from wardstat.plans.diagnostics import facility_id_zero_variants as report
-
-    return report(landing_table(spark, data_dir))
+    return diagnostics.facility_id_zero_variants(landing_table(spark, data_dir))
 
 
 def facility_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facility names that differ only in case or white space."""
-    from wardstat.plans.diagnostics import facility_name_variants as report
-
-    return report(landing_table(spark, data_dir))
+    return diagnostics.facility_name_variants(landing_table(spark, data_dir))
 
 
 def measure_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw measure ids that miss the pivot only by case or white space."""
-    from wardstat.plans.diagnostics import measure_id_variants as report
-
-    return report(landing_table(spark, data_dir))
+    return diagnostics.measure_id_variants(landing_table(spark, data_dir))
 
 
 def measure_question_rewordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure ids seen with more than one question or answer text."""
-    from wardstat.plans.diagnostics import measure_question_rewordings as report
-
     landing = landing_table(spark, data_dir)
-    return report(staging.staging_measures(landing), landing)
+    return diagnostics.measure_question_rewordings(staging.staging_measures(landing), landing)
 
 
 def unlisted_measure_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest-response measures that no scorecard column maps."""
-    from wardstat.plans.diagnostics import unlisted_measure_usage as report
-
-    return report(staging.staging_survey_responses(landing_table(spark, data_dir)))
+    return diagnostics.unlisted_measure_usage(staging.staging_survey_responses(landing_table(spark, data_dir)))
 
 
 def footnote_suppression_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Footnoted suppressions by measure type and footnote over the latest raw rows."""
-    from wardstat.plans.diagnostics import footnote_suppression_summary as report
-
-    return report(landing_table(spark, data_dir))
+    return diagnostics.footnote_suppression_summary(landing_table(spark, data_dir))
 
 
 def release_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facilities, loads and rows per survey period found in landing."""
-    from wardstat.plans.diagnostics import release_summary as report
-
-    return report(landing_table(spark, data_dir))
+    return diagnostics.release_summary(landing_table(spark, data_dir))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loader's per-file row counts against the landing rows per load instant."""
-    from wardstat.plans.diagnostics import load_reconciliation as report
-    from wardstat.sources.tables import read_load_log
-
-    return report(read_load_log(spark, data_dir), landing_table(spark, data_dir))
+    return diagnostics.load_reconciliation(tables.read_load_log(spark, data_dir), landing_table(spark, data_dir))
 
 
 def facility_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute changes of each facility between consecutive loads."""
-    from wardstat.plans.history import facility_change_log as report
-
-    return report(landing_table(spark, data_dir))
+    return history.facility_change_log(landing_table(spark, data_dir))
 
 
 def reverted_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facilities whose name went back to an earlier value."""
-    from wardstat.plans.history import reverted_facilities as report
-
     landing = landing_table(spark, data_dir)
-    return report(landing, staging.staging_hospitals(landing), marts.hospital_history_scd2(landing))
+    return history.reverted_facilities(landing, staging.staging_hospitals(landing), marts.hospital_history_scd2(landing))
 
 
 # Load instant at which the point-in-time job looks at the staging responses.
@@ -260,54 +222,40 @@ AS_OF = "2024-07-01 00:00:00"
 
 def responses_as_of(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Staging responses as of a load instant (default mid-2024)."""
-    from wardstat.plans.history import responses_as_of as report
-
-    return report(landing_table(spark, data_dir), as_of)
+    return history.responses_as_of(landing_table(spark, data_dir), as_of)
 
 
 def hospital_version_at_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each latest response with the hospital version valid when it was loaded."""
-    from wardstat.plans.history import hospital_version_at_load as report
-
     landing = landing_table(spark, data_dir)
-    return report(staging.staging_survey_responses(landing), marts.hospital_history_scd2(landing))
+    return history.hospital_version_at_load(staging.staging_survey_responses(landing), marts.hospital_history_scd2(landing))
 
 
 def stale_reload_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest responses that came from a late load of an older survey period."""
-    from wardstat.plans.history import stale_reload_overrides as report
-
-    return report(landing_table(spark, data_dir))
+    return history.stale_reload_overrides(landing_table(spark, data_dir))
 
 
 def mixed_period_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scorecards whose measures come from more than one survey period."""
-    from wardstat.plans.history import mixed_period_scorecards as report
-
     m = _models(spark, data_dir)
-    return report(m["staging_survey_responses"], m["survey_results_fact"])
+    return history.mixed_period_scorecards(m["staging_survey_responses"], m["survey_results_fact"])
 
 
 def score_change_between_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of each linear score between the two most recent survey periods."""
-    from wardstat.plans.history import score_change_between_periods as report
-
-    return report(landing_table(spark, data_dir))
+    return history.score_change_between_periods(landing_table(spark, data_dir))
 
 
 def star_rating_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospitals whose overall star rating changed between their two latest periods."""
-    from wardstat.plans.history import star_rating_movers as report
+    return history.star_rating_movers(landing_table(spark, data_dir))
 
-    return report(landing_table(spark, data_dir))
 
-
-def _load_run(spark: SparkSession, data_dir: str, root: str):
-    from wardstat.plans.loading import load_drop_files
-    from wardstat.sources.tables import read_drop_listing, read_load_log
-
-    return load_drop_files(
-        read_drop_listing(spark, data_dir), read_load_log(spark, data_dir), f"{root}/landing", f"{root}/load_log"
+def _load_run(spark: SparkSession, data_dir: str, root: str) -> loading.LoadRun:
+    """Load the stored drop listing against the stored load log, writing under `root`."""
+    return loading.load_drop_files(
+        tables.read_drop_listing(spark, data_dir), tables.read_load_log(spark, data_dir), f"{root}/landing", f"{root}/load_log"
     )
 
 
@@ -323,22 +271,16 @@ def drop_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def width_violation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every over-wide field of the unloaded drop files, written to a quarantine folder."""
-    from wardstat.plans.loading import quarantine_violations
-    from wardstat.sources.tables import read_drop_listing, read_load_log
-
-    return quarantine_violations(
-        read_drop_listing(spark, data_dir), read_load_log(spark, data_dir), work_folder(spark, "quarantine")
+    return loading.quarantine_violations(
+        tables.read_drop_listing(spark, data_dir), tables.read_load_log(spark, data_dir), work_folder(spark, "quarantine")
     )
 
 
 def daily_drop_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load new drop files, rebuild every model, run the assertions; rows and failed checks per model."""
-    from wardstat.plans.refresh import daily_refresh
-    from wardstat.sources.tables import read_drop_listing, read_load_log
-
-    return daily_refresh(
-        read_drop_listing(spark, data_dir),
-        read_load_log(spark, data_dir),
+    return refresh.daily_refresh(
+        tables.read_drop_listing(spark, data_dir),
+        tables.read_load_log(spark, data_dir),
         landing_table(spark, data_dir),
         lookup_table(spark, data_dir),
         work_folder(spark, "daily_refresh"),
@@ -347,109 +289,80 @@ def daily_drop_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored drop listing into a landing target of its own until caught up."""
-    from wardstat.sources.drop_files import listing_stream
-    from wardstat.sources.tables import read_load_log
-    from wardstat.streaming.ingest import ingest_drop_stream, ingested_rows
-
     root = work_folder(spark, "drop_stream")
-    listing = listing_stream(spark, data_dir, "survey_files.parquet")
-    ingest_drop_stream(listing, read_load_log(spark, data_dir), f"{root}/target", f"{root}/checkpoint")
-    return ingested_rows(listing, f"{root}/target")
+    listing = drop_files.listing_stream(spark, data_dir, "survey_files.parquet")
+    ingest.ingest_drop_stream(listing, tables.read_load_log(spark, data_dir), f"{root}/target", f"{root}/checkpoint")
+    return ingest.ingested_rows(listing, f"{root}/target")
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard fact over the stored tables."""
     return _models(spark, data_dir)["survey_results_fact"]
 
 
 def region_state_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospital counts and mean scores per region and state."""
-    from wardstat.plans.analytics import region_state_scorecard as report
-
-    return report(_fact(spark, data_dir))
+    return analytics.region_state_scorecard(_fact(spark, data_dir))
 
 
 def domain_scores_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, min and max linear score of each domain per region."""
-    from wardstat.plans.analytics import domain_scores_by_region as report
-
-    return report(_fact(spark, data_dir))
+    return analytics.domain_scores_by_region(_fact(spark, data_dir))
 
 
 def star_distribution_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospitals at each overall star level per region."""
-    from wardstat.plans.analytics import star_distribution_by_region as report
-
-    return report(_fact(spark, data_dir))
+    return analytics.star_distribution_by_region(_fact(spark, data_dir))
 
 
 def top_hospitals_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best hospitals per state by recommendation score."""
-    from wardstat.plans.analytics import top_hospitals_per_state as report
-
-    return report(_fact(spark, data_dir))
+    return analytics.top_hospitals_per_state(_fact(spark, data_dir))
 
 
 def hospital_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """National percentile rank of each hospital's overall-rating linear score."""
-    from wardstat.plans.analytics import hospital_percentile_rank as report
-
-    return report(_fact(spark, data_dir))
+    return analytics.hospital_percentile_rank(_fact(spark, data_dir))
 
 
 def survey_volume_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survey volume and response rates per state."""
-    from wardstat.plans.analytics import survey_volume_by_state as report
-
-    return report(_fact(spark, data_dir))
+    return analytics.survey_volume_by_state(_fact(spark, data_dir))
 
 
 def linear_score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlation of the nine domain linear scores."""
-    from wardstat.plans.analytics import linear_score_correlations as report
-
-    return report(_fact(spark, data_dir))
+    return analytics.linear_score_correlations(_fact(spark, data_dir))
 
 
 def state_outlier_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospitals more than three standard deviations from their state's mean."""
-    from wardstat.plans.analytics import state_outlier_hospitals as report
-
-    return report(_fact(spark, data_dir))
+    return analytics.state_outlier_hospitals(_fact(spark, data_dir))
 
 
 def approx_distinct_facilities_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct facility ids per state over the whole landing log."""
-    from wardstat.plans.analytics import approx_distinct_facilities_by_state as report
-
-    return report(landing_table(spark, data_dir))
+    return analytics.approx_distinct_facilities_by_state(landing_table(spark, data_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of each domain linear score."""
-    from wardstat.plans.analytics import approx_score_quantiles as report
-
-    return report(_fact(spark, data_dir))
+    return analytics.approx_score_quantiles(_fact(spark, data_dir))
 
 
 def heavy_hitter_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facility ids that hold more than 1% of the landing log."""
-    from wardstat.plans.analytics import heavy_hitter_facilities as report
-
-    return report(landing_table(spark, data_dir))
+    return analytics.heavy_hitter_facilities(landing_table(spark, data_dir))
 
 
 def stratified_facility_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible region-stratified 10% sample of scorecards."""
-    from wardstat.plans.analytics import stratified_facility_sample as report
-
-    return report(_fact(spark, data_dir))
+    return analytics.stratified_facility_sample(_fact(spark, data_dir))
 
 
 def scorecard_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the scorecards partitioned by region and state; rows per partition."""
-    from wardstat.plans.analytics import export_partitioned
-
-    return export_partitioned(_fact(spark, data_dir), work_folder(spark, "scorecard_export"))
+    return analytics.export_partitioned(_fact(spark, data_dir), work_folder(spark, "scorecard_export"))
 
 
 # Load instant that splits landing into an already-stored part and newly arrived rows.
@@ -458,104 +371,78 @@ CUTOFF = "2025-01-01 00:00:00"
 
 def scd2_incremental_merge(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Store the history of rows before `cutoff`, merge the later rows into it, return it."""
-    from wardstat.plans.incremental import merge_history, read_history, split_at, write_history
-
     path = work_folder(spark, "hospital_history")
-    old, new = split_at(landing_table(spark, data_dir), cutoff)
-    write_history(old, path)
-    merge_history(new, path)
-    return read_history(spark, path)
+    old, new = incremental.split_at(landing_table(spark, data_dir), cutoff)
+    incremental.write_history(old, path)
+    incremental.merge_history(new, path)
+    return incremental.read_history(spark, path)
 
 
 def responses_incremental_upsert(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Store the latest responses of rows before `cutoff`, upsert the later rows, return them."""
-    from wardstat.plans.incremental import merge_responses, read_responses, split_at, write_responses
-
     path = work_folder(spark, "latest_responses")
-    old, new = split_at(landing_table(spark, data_dir), cutoff)
-    write_responses(old, path)
-    merge_responses(new, path)
-    return read_responses(spark, path)
-
+    old, new = incremental.split_at(landing_table(spark, data_dir), cutoff)
+    incremental.write_responses(old, path)
+    incremental.merge_responses(new, path)
+    return incremental.read_responses(spark, path)
 
-def _landing_stream(spark: SparkSession, data_dir: str):
-    from wardstat.streaming.sources import landing_stream
 
-    return landing_stream(spark, data_dir, "survey_landing.parquet")
+def _landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored landing table read as a stream."""
+    return stream_sources.landing_stream(spark, data_dir, "survey_landing.parquet")
 
 
 def streaming_latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest typed response per key current from the landing stream."""
-    from wardstat.plans.incremental import read_responses
-    from wardstat.streaming.maintain import maintain_latest_responses
-
     root = work_folder(spark, "stream_latest")
-    maintain_latest_responses(_landing_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
-    return read_responses(spark, f"{root}/table")
+    maintain.maintain_latest_responses(_landing_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
+    return incremental.read_responses(spark, f"{root}/table")
 
 
 def streaming_hospital_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the type-2 hospital history from the landing stream."""
-    from wardstat.plans.incremental import read_history
-    from wardstat.streaming.maintain import maintain_history
-
     root = work_folder(spark, "stream_history")
-    maintain_history(_landing_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
-    return read_history(spark, f"{root}/table")
+    maintain.maintain_history(_landing_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
+    return incremental.read_history(spark, f"{root}/table")
 
 
 def streaming_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly landing rows, facilities and measures, maintained from the landing stream."""
-    from wardstat.streaming.monitor import read_monitor, run_load_monitor
-
     root = work_folder(spark, "stream_monitor")
-    run_load_monitor(_landing_stream(spark, data_dir), root, f"{root}/checkpoint")
-    return read_monitor(spark, root)
+    monitor.run_load_monitor(_landing_stream(spark, data_dir), root, f"{root}/checkpoint")
+    return monitor.read_monitor(spark, root)
 
 
 def streaming_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed values outside their range, appended to an alert table as rows stream in."""
-    from wardstat.streaming.alerts import stream_alerts
-
     root = work_folder(spark, "stream_alerts")
-    stream_alerts(_landing_stream(spark, data_dir), f"{root}/alerts", f"{root}/checkpoint")
+    alerts.stream_alerts(_landing_stream(spark, data_dir), f"{root}/alerts", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/alerts")
 
 
 def star_rating_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict overall star ratings of held-out hospitals from their other measures."""
-    from wardstat.plans.learning import star_rating_classifier as model
-
-    return model(_fact(spark, data_dir))
+    return learning.star_rating_classifier(_fact(spark, data_dir))
 
 
 def hospital_peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peer clusters of hospitals with similar domain-score profiles."""
-    from wardstat.plans.learning import peer_clusters
-
-    return peer_clusters(_fact(spark, data_dir))
+    return learning.peer_clusters(_fact(spark, data_dir))
 
 
 def missing_score_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill every missing scorecard measure cell, with the method used."""
-    from wardstat.plans.learning import impute_missing_scores, peer_clusters
-
     fact = _fact(spark, data_dir)
-    return impute_missing_scores(fact, peer_clusters(fact))
+    return learning.impute_missing_scores(fact, learning.peer_clusters(fact))
 
 
 def score_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomaly score and reasons per hospital from its scorecard and period changes."""
-    from wardstat.plans.history import score_change_between_periods
-    from wardstat.plans.learning import score_anomalies
-
     landing = landing_table(spark, data_dir)
     cells = marts.scorecard_pivot(staging.staging_survey_responses(landing))
-    return score_anomalies(cells, score_change_between_periods(landing))
+    return learning.score_anomalies(cells, history.score_change_between_periods(landing))
 
 
 def facility_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facility ids grouped into probable hospitals through shared phones or addresses."""
-    from wardstat.plans.diagnostics import facility_entity_resolution as report
-
-    return report(landing_table(spark, data_dir))
+    return diagnostics.facility_entity_resolution(landing_table(spark, data_dir))
