@@ -9,7 +9,7 @@ from wardstat.functions.casts import date_key
 from wardstat.functions.keys import composite_key, hash_key
 from wardstat.operators.history import type2_history
 from wardstat.operators.pivot import pivot_measures
-from wardstat.operators.relational import small_side
+from wardstat.operators.relational import join_lookup, small_side
 from wardstat.spec import (
     FACT_COLUMNS,
     HOSPITAL_ATTRIBUTES,
@@ -37,22 +37,12 @@ def geography_dimension(hospitals: DataFrame, lookup: DataFrame) -> DataFrame:
     'Unknown'. The lookup is broadcast only after its size is checked.
     """
     locations = hospitals.select(*LOCATION).distinct()
-    lk = small_side(
-        lookup.select(
-            F.col("state").alias("lk_state"),
-            F.col("state_name").alias("lk_state_name"),
-            F.col("region").alias("lk_region"),
-        ),
-        LOOKUP_BROADCAST_ROWS,
+    lk = small_side(lookup.select("state", "state_name", "region"), LOOKUP_BROADCAST_ROWS)
+    joined = join_lookup(
+        locations, lk, "state", {"state_name": F.col("state"), "region": F.lit(UNKNOWN_REGION)}
     )
-    joined = locations.join(lk, locations["state"] == lk["lk_state"], "left")
     return joined.select(
-        location_key().alias("geo_key"),
-        "state",
-        F.coalesce(F.col("lk_state_name"), F.col("state")).alias("state_name"),
-        F.coalesce(F.col("lk_region"), F.lit(UNKNOWN_REGION)).alias("region"),
-        "county_parish",
-        "zip_code",
+        location_key().alias("geo_key"), "state", "state_name", "region", "county_parish", "zip_code"
     )
 
 
