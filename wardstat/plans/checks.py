@@ -32,7 +32,6 @@ NOT_NULL_CHECKS = {
     "survey_results_fact": ["facility_id"],
 }
 
-REPORT_SCHEMA = "model string, check string, column_name string, failures bigint"
 
 
 def _count_if(cond: Column) -> Column:
