@@ -432,7 +432,7 @@ def hospital_peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_score_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill every missing scorecard measure cell, with the method used."""
-    fact = _fact(spark, data_dir)
+    fact = _fact(spark, data_dir).persist()
     return learning.impute_missing_scores(fact, learning.peer_clusters(fact))
 
 
