@@ -53,17 +53,19 @@ def test_quoting_ragged_rows_and_null_tokens(spark):
         _csv_line(_fields()[:20]),
         _csv_line(_fields() + ["x", "y"]),
         _csv_line(_fields(city="")),
+        ",".join(_fields(county_parish="Lake\rSide")),  # unquoted: a lone CR is text
     ]
     content = "\r\n".join(lines) + "\r\n"
     files = spark.createDataFrame([("a.csv", dt.datetime(2026, 1, 20), content)], DROP_LISTING_SCHEMA)
     recs = parse_drop_files(files).first().records
-    assert len(recs) == 4
+    assert len(recs) == 5
     assert recs[0].facility_id == "010001"
     assert recs[0].facility_name == name_with_quote and recs[0].address == "12 Elm\r\nSuite 4"
     assert recs[0].star_rating is None
     assert recs[1].start_date is None and recs[1].end_date is None and recs[1].response_rate_pct_fn == "v_res"
     assert recs[2].end_date == "v_end"
     assert recs[3].city is None
+    assert recs[4].county_parish == "Lake\rSide"
 
 
 def _files(spark, *items):

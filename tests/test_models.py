@@ -122,3 +122,17 @@ def test_range_checks_catch_planted_values(spark):
     fact = compute_models(lan, lookup(spark))["survey_results_fact"]
     assert sorted(r.facility_id for r in star_range_violations(fact).collect()) == ["F0", "F6"]
     assert sorted(r.facility_id for r in percent_range_violations(fact).collect()) == ["P0", "P3"]
+
+
+def test_point_in_time_responses(spark):
+    from wardstat.plans.history import responses_as_of
+
+    lan = landing(spark, [
+        row(star_rating="2", _loaded_at=T1),
+        row(star_rating="3", _loaded_at=T2),
+        row(star_rating="5", _loaded_at=T3),
+        row(facility_id="F9", star_rating="4", _loaded_at=None),
+    ])
+    assert [r.star_rating for r in responses_as_of(lan, T2).collect()] == [3]
+    latest = {r.facility_id: r.star_rating for r in responses_as_of(lan).collect()}
+    assert latest == {"010001": 5}

@@ -216,12 +216,8 @@ def reverted_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.reverted_facilities(landing, staging.staging_hospitals(landing), marts.hospital_history_scd2(landing))
 
 
-# Load instant at which the point-in-time job looks at the staging responses.
-AS_OF = "2024-07-01 00:00:00"
-
-
-def responses_as_of(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Staging responses as of a load instant (default mid-2024)."""
+def responses_as_of(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Staging responses as of a load instant (default: the latest load in the table)."""
     return history.responses_as_of(landing_table(spark, data_dir), as_of)
 
 
