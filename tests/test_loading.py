@@ -142,3 +142,24 @@ def test_stream_equals_batch_and_survives_restarts(spark, data_root, scratch):
     batch = jobs.drop_batch_load(spark, data_dir)
     assert first <= streamed.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_quarantine_lists_every_wide_field(spark, data_root, scratch):
+    from wardstat.plans.loading import quarantine_violations
+
+    data_dir = f"{data_root}/sf0.01"
+    got = {(r.file_name, r.record_number, r.column_name): (r.field_length, r.value)
+           for r in quarantine_violations(read_drop_listing(spark, data_dir), read_load_log(spark, data_dir), scratch).collect()}
+    loaded = {r[0] for r in duckdb.sql(
+        f"SELECT file_name FROM '{data_dir}/load_history.parquet' WHERE status = 'LOADED'").fetchall()}
+    widths = dict(zip(TEXT_COLUMNS, [10, 200, 300, 100, 5, 10, 100, 20, 50, 500, 500, 20, 50, 20, 50, 20, 20, 50, 20, 50, 20, 20]))
+    want = {}
+    for name, content in duckdb.sql(f"SELECT file_name, content FROM '{data_dir}/survey_files.parquet'").fetchall():
+        if name in loaded:
+            continue
+        for i, rec in enumerate(_python_records(content), start=1):
+            for c, v in zip(TEXT_COLUMNS, rec):
+                if v is not None and len(v) > widths[c]:
+                    want[(name, i, c)] = (len(v), v)
+    assert got == want and want
+    assert {r.file_name for r in spark.read.parquet(f"{scratch}/files").collect()} == {k[0] for k in want}
