@@ -243,6 +243,11 @@ def score_change_between_periods(spark: SparkSession, data_dir: str) -> DataFram
     return history.score_change_between_periods(landing_table(spark, data_dir))
 
 
+def domain_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean linear score of each survey domain per survey period, over every load."""
+    return history.domain_score_trend(landing_table(spark, data_dir))
+
+
 def star_rating_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospitals whose overall star rating changed between their two latest periods."""
     return history.star_rating_movers(landing_table(spark, data_dir))
