@@ -1,16 +1,24 @@
 """Column-to-column building blocks: safe casts, hash keys and rule-based labels."""
 
-from wardstat.functions.casts import date_key, safe_date, safe_decimal, safe_int
+from wardstat.functions.casts import date_key, hour_start, safe_date, safe_decimal, safe_int
 from wardstat.functions.keys import composite_key, hash_key, stamp_text, surrogate_key, version_key
-from wardstat.functions.rules import classify_measure_type, classify_with_rules, like_any, out_of_range
+from wardstat.functions.rules import (
+    classify_measure_type,
+    classify_with_rules,
+    coalesce_default,
+    like_any,
+    out_of_range,
+)
 from wardstat.functions.text import null_sentinels, normalize_spaces
 
 __all__ = [
     "classify_measure_type",
     "classify_with_rules",
+    "coalesce_default",
     "composite_key",
     "date_key",
     "hash_key",
+    "hour_start",
     "like_any",
     "normalize_spaces",
     "null_sentinels",
