@@ -132,16 +132,15 @@ def fact_dimension_orphans(fact: DataFrame, geography: DataFrame, history: DataF
         .join(geo_keys, "geo_key", "left_anti")
         .select("facility_id", F.lit("geo_key_unmatched").alias("reason"))
     )
+    # `found` marks a match explicitly: a current version may have three NULL attributes.
     current = history.where(F.col("is_current")).select(
         "facility_id",
         F.col("facility_name").alias("h_name"),
         F.col("city").alias("h_city"),
         F.col("state").alias("h_state"),
+        F.lit(True).alias("found"),
     )
-    with_current = f.join(current, "facility_id", "left")
-    # A current version whose three attributes are NULL still counts as found: test presence explicitly.
-    has_current = current.select("facility_id", F.lit(True).alias("found")).distinct()
-    with_flag = with_current.join(has_current, "facility_id", "left")
+    with_flag = f.join(current, "facility_id", "left")
     no_current = with_flag.where(F.col("found").isNull()).select(
         "facility_id", F.lit("no_current_version").alias("reason")
     )
