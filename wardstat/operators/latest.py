@@ -44,3 +44,14 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str], payload: li
     cols += [F.col(f"__best.o{i}").alias(c) for i, c in enumerate(order)]
     cols += [F.col(f"__best.p{i}").alias(c) for i, c in enumerate(payload)]
     return best.select(*cols)
+
+
+def best_of_few(df: DataFrame, keys: list[str], order: list[str], payload: list[str] | None = None) -> DataFrame:
+    """`latest_per_key` in one aggregate, for inputs with only a few rows per key (such as a
+    stored winner and one new candidate), where the first ranking step would not pay off."""
+    payload = [c for c in (payload or []) if c not in order and c not in keys]
+    best = df.groupBy(*keys).agg(F.max(best_struct(order, payload)).alias("__best"))
+    cols = [F.col(k) for k in keys]
+    cols += [F.col(f"__best.o{i}").alias(c) for i, c in enumerate(order)]
+    cols += [F.col(f"__best.p{i}").alias(c) for i, c in enumerate(payload)]
+    return best.select(*cols)
