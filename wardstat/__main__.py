@@ -35,7 +35,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="where to write the job's result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "noop"])
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"wardstat-{args.job}").getOrCreate()
+    # Batch runs need no web UI; a deployment can still turn it on with its own settings.
+    spark = (
+        SparkSession.builder.appName(f"wardstat-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     result = getattr(jobs, args.job)(spark, args.data_dir)
     writer = result.write.mode("overwrite")
     if args.format == "csv":
