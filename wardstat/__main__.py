@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="where to write the job's result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "noop"])
     args = parser.parse_args(argv)
-    # Batch runs need no web UI; a deployment can still turn it on with its own settings.
+    # Batch runs need no web UI.
     spark = (
         SparkSession.builder.appName(f"wardstat-{args.job}")
         .config("spark.ui.enabled", "false")
