@@ -62,3 +62,14 @@ def test_alert_stream(spark, landing_parts, scratch):
     src, landing, _ = landing_parts
     stream_alerts(landing_stream(spark, src, max_files_per_trigger=3), f"{scratch}/a", f"{scratch}/c")
     assert _rows(spark.read.parquet(f"{scratch}/a")) == _rows(range_alerts(landing))
+
+
+def test_continuous_trigger(spark, landing_parts, scratch):
+    src, landing, _ = landing_parts
+    query = stream_alerts(landing_stream(spark, src, max_files_per_trigger=2), f"{scratch}/a", f"{scratch}/c",
+                          every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert _rows(spark.read.parquet(f"{scratch}/a")) == _rows(range_alerts(landing))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardstat.functions.casts import safe_decimal, safe_int
 from wardstat.spec import LOAD_STAMP
+from wardstat.streaming.maintain import with_trigger
 
 # Allowed ranges (inclusive) of the typed values; None leaves that side open.
 ALERT_RULES = [
@@ -48,17 +49,17 @@ def range_alerts(landing: DataFrame) -> DataFrame:
     ).select("facility_id", "survey_measure_id", LOAD_STAMP, "a.column_name", "a.raw_value", "a.value")
 
 
-def stream_alerts(stream: DataFrame, path: str, checkpoint: str, wait: bool = True) -> StreamingQuery:
+def stream_alerts(stream: DataFrame, path: str, checkpoint: str, wait: bool = True,
+                  every: str | None = None) -> StreamingQuery:
     """Append the alerts of a landing stream to the Parquet table at `path` (exactly once)."""
-    query = (
+    writer = (
         range_alerts(stream)
         .writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
-    if wait:
+    query = with_trigger(writer, every).start()
+    if wait and every is None:
         query.awaitTermination()
     return query

@@ -19,6 +19,7 @@ from wardstat.plans.loading import (
     read_appended_landing,
     read_load_entries,
 )
+from wardstat.streaming.maintain import with_trigger
 
 
 def ingest_drop_stream(
@@ -27,11 +28,13 @@ def ingest_drop_stream(
     target: str,
     checkpoint: str,
     wait: bool = True,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Run the drop-file stream `listing` into `target/landing`, logging to `target/load_log`.
 
     Files named LOADED in `initial_log` count as already seen. A file name is processed at
-    most once, whatever its content later; a late file is still read.
+    most once, whatever its content later; a late file is still read. By default the
+    stream runs until it has caught up and stops; `every` keeps it running on that interval.
     """
     spark = listing.sparkSession
     landing_dir, log_dir = f"{target}/landing", f"{target}/load_log"
@@ -46,13 +49,9 @@ def ingest_drop_stream(
         seen = read_load_entries(batch.sparkSession, log_dir).select("file_name")
         load_drop_files(first, initial_log, landing_dir, log_dir, seen=seen)
 
-    query = (
-        listing.writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    if wait:
+    writer = listing.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    query = with_trigger(writer, every).start()
+    if wait and every is None:
         query.awaitTermination()
     return query
 

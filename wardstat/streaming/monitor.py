@@ -98,9 +98,10 @@ def monitor_batch(batch: DataFrame, batch_id: int, root: str, buckets: int = 16)
     upsert(fresh, f"{root}/hourly", MONITOR_SCHEMA, ["window_start"], buckets, replace)
 
 
-def run_load_monitor(stream: DataFrame, root: str, checkpoint: str, wait: bool = True) -> StreamingQuery:
+def run_load_monitor(stream: DataFrame, root: str, checkpoint: str, wait: bool = True,
+                     every: str | None = None) -> StreamingQuery:
     """Maintain the hourly monitor under `root/hourly` from a landing stream."""
-    return run_foreach_batch(stream, lambda batch, bid: monitor_batch(batch, bid, root), checkpoint, wait)
+    return run_foreach_batch(stream, lambda batch, bid: monitor_batch(batch, bid, root), checkpoint, wait, every)
 
 
 def read_monitor(spark: SparkSession, root: str) -> DataFrame:
