@@ -33,7 +33,6 @@ NOT_NULL_CHECKS = {
 }
 
 
-
 def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
