@@ -101,7 +101,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = open_folder(folder)
         for batch in batches:
-            for part, file, base in zip(*(batch.column(c).to_pylist() for c in ("part", "file", "base"))):
+            for row, file in enumerate(batch.column("file").to_pylist()):
+                base, doc_ids = batch.column("base")[row].as_py(), batch.column("rows")[row].values.field("doc_id")
                 with _mapped(files, posixpath.join(root, f"{file}.idx")) as index:
                     at = np.frombuffer(index.read_at(index.size(), 0), "<u8").astype(np.int64)
                 with _mapped(files, posixpath.join(root, f"{file}.bin")) as tokens:
@@ -112,22 +113,22 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                         span = at[first : last + 1]
                         raw = tokens.read_at(int(span[-1] - span[0]) * width, int(span[0]) * width)
                         ids = np.frombuffer(raw, f"<u{width}").astype("<u4")
-                        n = last - first
                         yield pa.RecordBatch.from_pydict({
-                            "part": pa.array([part] * n, pa.int32()), "slot": pa.array(range(first, last), pa.int64()),
+                            "doc_id": doc_ids.slice(first, last - first),
                             "start": pa.array(span[:-1] + base), "n_tokens": pa.array(np.diff(span)),
                             "ids": pa.array([ids[i:j].tobytes() for i, j in zip(span[:-1] - span[0], span[1:] - span[0])], pa.binary()),
                         })
                         first = last
 
-    documents = spark.read.parquet(f"{folder}/documents")
-    parts = documents.select("part", "file").distinct().mapInArrow(lengths, "part int, file string, length long")
+    # A part lists its own documents; they are as many as one task wrote.
+    rows = F.sort_array(F.collect_list(F.struct("slot", "doc_id"))).alias("rows")
+    parts = spark.read.parquet(f"{folder}/documents").groupBy("part", "file").agg(rows)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    based = parts.withColumn("base", F.coalesce(F.sum("length").over(before), F.lit(0)))
-    # The prefix sum leaves its few rows in one task: deal the files out again.
-    dealt = based.repartition(max(1, spark.sparkContext.defaultParallelism * 4), "part")
-    found = dealt.mapInArrow(read, "part int, slot long, start long, n_tokens long, ids binary")
-    return documents.join(found, ["part", "slot"]).select("doc_id", "start", "n_tokens", "ids")
+    ends = parts.select("part", "file").mapInArrow(lengths, "part int, file string, length long")
+    bases = ends.select("part", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("base"))
+    # One short row for each file: small enough to send to every task.
+    dealt = parts.repartition(spark.sparkContext.defaultParallelism * 4, "part").join(F.broadcast(bases), "part")
+    return dealt.select("file", "base", "rows").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
