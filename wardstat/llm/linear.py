@@ -31,15 +31,19 @@ class LinearModel:
     """Weights of the kept n-grams, of further numeric inputs, and a constant."""
 
     def __init__(self, texts: list[np.ndarray], extra: np.ndarray, labels: np.ndarray):
-        counts = [np.bincount(np.concatenate([t for t, y in zip(texts, labels) if y == side] or [np.zeros(0, np.int32)]), minlength=1 << BUCKET_BITS) for side in (0, 1)]
-        sizes = [max(1, int((labels == side).sum())) for side in (0, 1)]
-        rates = [c / n for c, n in zip(counts, sizes)]
-        shared = (counts[0] + counts[1]) / sum(sizes)
-        # The squared difference in standard errors; n-grams of fewer than 3 texts say little.
-        strength = np.where(counts[0] + counts[1] >= 3, (rates[1] - rates[0]) ** 2 / (shared * (1 - shared) + 1e-3), 0)
-        kept = np.argpartition(strength, -KEPT)[-KEPT:]
+        counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+        for text, side in zip(texts, labels):
+            counts[int(side), text] += 1
+        # N-grams of fewer than 3 texts say little. Others are ranked by the squared difference of
+        # their rates in the two classes, in standard errors.
+        common = np.flatnonzero(counts.sum(0) >= 3)
+        sizes = np.maximum(np.bincount(labels, minlength=2), 1)
+        rates = counts[:, common] / sizes[:, None]
+        shared = counts[:, common].sum(0) / sizes.sum()
+        strength = (rates[1] - rates[0]) ** 2 / (shared * (1 - shared) + 1e-3)
+        kept = common[np.argsort(-strength, kind="stable")[:KEPT]]
         self.column = np.full(1 << BUCKET_BITS, -1, np.int16)
-        self.column[kept] = np.arange(KEPT)
+        self.column[kept] = np.arange(len(kept))
         self.weights = self._fit(self._inputs(texts, extra), labels.astype(float))
 
     def _inputs(self, texts: list[np.ndarray], extra: np.ndarray) -> np.ndarray:
@@ -89,7 +93,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, names: list[str], w
                 ["grams", *names],
             )
 
-    rows = documents.select("doc_id", "text").join(picked, "doc_id").select("text", *names)
+    # The sample has a fixed size for each combination of labels, so it can go to every task.
+    rows = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", *names)
     kinds = ", ".join(f"`{n}` {rows.schema[n].dataType.simpleString()}" for n in names)
-    found = rows.mapInArrow(measure, f"grams binary, {kinds}").toArrow().to_pydict()
-    return [np.frombuffer(g, np.int32) for g in found["grams"]], list(zip(*(found[n] for n in names)))
+    found = rows.mapInArrow(measure, f"grams binary, {kinds}").toArrow()
+    values = list(zip(*(found[n].to_pylist() for n in names)))
+    return [np.frombuffer(g.as_buffer(), np.int32) for g in found["grams"]], values
