@@ -161,11 +161,12 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.93) -> Da
 
     @F.pandas_udf("array<int>")
     def probes(embedding: pd.Series) -> pd.Series:
-        out = pd.Series([None] * len(embedding), dtype=object)
-        for width, some in embedding.groupby(embedding.map(len)):
-            for i, found in zip(some.index, quantisers.value[width].probes(unit(np.stack(some.to_numpy())))):
+        widths, out = embedding.map(len).to_numpy(), [None] * len(embedding)
+        for width in set(widths.tolist()):
+            at = np.flatnonzero(widths == width)
+            for i, found in zip(at.tolist(), quantisers.value[width].probes(unit(np.stack(embedding.to_numpy()[at]))).tolist()):
                 out[i] = found
-        return out
+        return pd.Series(out, dtype=object)
 
     listed = distinct.select("*", F.size("embedding").alias("width"), probes("embedding").alias("probes")).withColumn("list", F.col("probes")[0])
     listed = listed.checkpoint()
