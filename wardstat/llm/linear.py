@@ -75,8 +75,8 @@ class LinearModel:
         return 1 / (1 + np.exp(-np.clip(self._inputs(texts, extra) @ self.weights, -30, 30)))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, names: list[str], widths: tuple[int, ...]) -> tuple[list[np.ndarray], list[tuple]]:
-    """Distinct n-grams and label values of at most `SAMPLE` documents for each combination of labels.
+def labelled_sample(documents: DataFrame, labels: DataFrame, names: list[str], widths: tuple[int, ...], most: int = SAMPLE) -> tuple[list[np.ndarray], list[tuple]]:
+    """Distinct n-grams and label values of at most `most` documents for each combination of labels.
 
     `labels` has doc_id and the columns `names`; rows with a null label are left out. Documents are
     picked by a hash of their id, so the same table gives the same sample.
@@ -84,7 +84,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, names: list[str], w
     known = labels.select("doc_id", *names).dropna().distinct()
     # Row numbers per combination are limited in each task before the shuffle, on narrow rows.
     order = Window.partitionBy(*names).orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = known.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= SAMPLE).drop("_n")
+    picked = known.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= most).drop("_n")
 
     def measure(batches):
         for batch in batches:

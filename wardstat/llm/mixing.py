@@ -25,8 +25,10 @@ from wardstat.session import checkpoint_root
 LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
 #: Bytes of the n-grams that tell languages apart.
 WIDTHS = (5,)
+#: Labelled documents of each domain that the classifier is fitted on at most.
+SAMPLE = 1000
 #: Steps at most, and the part of all tokens by which a domain may miss its target.
-STEPS, TOLERANCE = 60, 1e-4
+STEPS, TOLERANCE = 60, 1e-3
 
 
 class DomainClassifier:
@@ -55,12 +57,13 @@ class Mix:
     least_rate: float
     steps: list[np.ndarray] = field(default_factory=list)
 
-    def rates(self, shares: np.ndarray) -> np.ndarray:
-        """How often each document is read: start at once, follow each step, stay above the least rate."""
-        rate = np.ones(len(shares))
-        for step in self.steps:
-            rate = np.maximum(self.least_rate, rate - shares @ step)
-        return rate
+
+def reading_rates(shares: np.ndarray, steps: list[np.ndarray], least_rate: float) -> np.ndarray:
+    """How often each document is read: start at once, follow each step, stay above the least rate."""
+    rate = np.ones(len(shares))
+    for step in steps:
+        rate = np.maximum(least_rate, rate - shares @ step)
+    return rate
 
 
 def document_shares(spark: SparkSession, mix: Mix, text: str = "text") -> Column:
@@ -79,10 +82,11 @@ def document_shares(spark: SparkSession, mix: Mix, text: str = "text") -> Column
 
 def document_rate(mix: Mix, shares: str | Column) -> Column:
     """The reading rate that follows from a document's shares."""
+    steps, least_rate = list(mix.steps), mix.least_rate
 
     @F.pandas_udf("double")
     def rate(values: pd.Series) -> pd.Series:
-        return pd.Series(mix.rates(np.stack(values.to_numpy())) if len(values) else [], dtype=float)
+        return pd.Series(reading_rates(np.stack(values.to_numpy()), steps, least_rate) if len(values) else [], dtype=float)
 
     return rate(shares)
 
@@ -105,7 +109,7 @@ def fit_mix(documents: DataFrame, labels: DataFrame, weights: dict[str, float],
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
-    texts, found = labelled_sample(documents, labels.where(F.col("domain").isin(list(weights))), ["domain"], WIDTHS)
+    texts, found = labelled_sample(documents, labels.where(F.col("domain").isin(list(weights))), ["domain"], WIDTHS, SAMPLE)
     own = [d for (d,) in found]
     names = sorted(set(own)) or ["all"]
     mix = Mix(names, DomainClassifier(texts, own, names), least_rate)
