@@ -17,8 +17,8 @@ RUN = re.compile(f"[{WHITE}]{{2}}")
 CUT = re.compile(f"(?<=[^{WHITE}])(?=[{WHITE}])")
 #: A space, a word of letters, and marks. U+0130 turns into a letter and a mark in lower case.
 WORD = re.compile(r" [^\W\d_]*[^\W\d_\u0130]([!#$%&*,.:;?|]*)")
-#: Pieces remembered by a worker before it starts afresh; about 200 MB.
-REMEMBERED = 1_000_000
+#: Pieces remembered by a worker before it starts afresh; about 100 MB.
+REMEMBERED = 400_000
 _ENCODERS: dict[str, PieceEncoder] = {}
 
 
