@@ -132,12 +132,12 @@ def test_stream_equals_batch_and_survives_restarts(spark, data_root, scratch):
     spark.createDataFrame(rows[:half], DROP_LISTING_SCHEMA).coalesce(1).write.parquet(f"{src}/part1")
     target, ckpt = f"{scratch}/target", f"{scratch}/ckpt"
     log = read_load_log(spark, data_dir)
-    ingest_drop_stream(listing_stream(spark, f"{src}/part1", "*.parquet"), log, target, f"{ckpt}/1")
+    ingest_drop_stream(listing_stream(spark, f"{src}/part1"), log, target, f"{ckpt}/1")
     first = read_appended_landing(spark, f"{target}/landing").count()
     spark.createDataFrame(rows[half:], DROP_LISTING_SCHEMA).coalesce(1).write.parquet(f"{src}/part2")
-    ingest_drop_stream(listing_stream(spark, f"{src}/part2", "*.parquet"), log, target, f"{ckpt}/2")
+    ingest_drop_stream(listing_stream(spark, f"{src}/part2"), log, target, f"{ckpt}/2")
     # A rerun over everything, even with a fresh checkpoint, adds nothing: names were recorded.
-    ingest_drop_stream(listing_stream(spark, src + "/part1", "*.parquet"), log, target, f"{ckpt}/3")
+    ingest_drop_stream(listing_stream(spark, f"{src}/part1"), log, target, f"{ckpt}/3")
     streamed = read_appended_landing(spark, f"{target}/landing")
     batch = jobs.drop_batch_load(spark, data_dir)
     assert first <= streamed.count()

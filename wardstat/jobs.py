@@ -291,7 +291,7 @@ def daily_drop_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored drop listing into a landing target of its own until caught up."""
     root = work_folder(spark, "drop_stream")
-    listing = drop_files.listing_stream(spark, data_dir, "survey_files.parquet")
+    listing = drop_files.listing_stream(spark, table_path(data_dir, "survey_files"))
     ingest.ingest_drop_stream(listing, tables.read_load_log(spark, data_dir), f"{root}/target", f"{root}/checkpoint")
     return ingest.ingested_rows(listing, f"{root}/target")
 
@@ -390,7 +390,7 @@ def responses_incremental_upsert(spark: SparkSession, data_dir: str, cutoff: str
 
 def _landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored landing table read as a stream."""
-    return stream_sources.landing_stream(spark, data_dir, "survey_landing.parquet")
+    return stream_sources.landing_stream(spark, table_path(data_dir, "survey_landing"))
 
 
 def streaming_latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:

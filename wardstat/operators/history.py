@@ -11,7 +11,9 @@ from wardstat.operators.sequence import neighbour
 
 def validity_interval(df: DataFrame, id_col: str, start: str, attrs: list[str], open_end: Column,
                       end: str = "valid_to", current: str = "is_current") -> DataFrame:
-    """Add `end` (the next version's start, or `open_end` for the last) and `current`.
+    """Add `end` (the next version's start, or `open_end` where there is none) and `current`.
+
+    A next version without a start leaves the interval open; only the last one is current.
 
     Versions are ordered by start (NULL last), then by the attributes ascending with NULL
     first. The next version is found per (id, day of start) with a hand-off across days
@@ -23,7 +25,7 @@ def validity_interval(df: DataFrame, id_col: str, start: str, attrs: list[str],
     nxt = F.struct(F.col(start).alias("s"))
     out = neighbour(df, id_col, order, bucket, nxt, "next", "__next")
     return (
-        out.withColumn(end, F.when(F.col("__next").isNull(), open_end).otherwise(F.col("__next.s")))
+        out.withColumn(end, F.coalesce(F.col("__next.s"), open_end))
         .withColumn(current, F.col("__next").isNull())
         .drop("__next")
     )

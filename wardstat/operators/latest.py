@@ -1,23 +1,13 @@
-"""Newest row per key, by aggregates rather than a window.
+"""Newest row per key.
 
-Two steps, both with partial aggregation before their shuffle, so a key that holds a
-large share of all rows (a runaway re-sender) is reduced on every map task and never
-lands whole in one reducer:
-
-1. A hash aggregate finds each key's greatest leading rank value (the load stamp), reading
-   only the key and stamp columns; a semi join keeps the rows that carry it.
-2. `max(struct(rank columns..., payload...))` over those few candidates breaks the
-   remaining ties. Struct comparison is field by field with NULL lowest, which gives
-   "latest stamp first, NULL stamps last, ties broken by the remaining columns descending
-   with NULL last".
-
-The first step keeps the wide sort-based aggregate of step 2 off the bulk of the rows
-(measured about twice as fast as a single wide aggregate or a ranking window).
+A row number that is only compared with 1 lets Spark keep one row per key in every task before
+the shuffle. So a key that holds a large share of all rows (a runaway re-sender) never lands
+whole in one task, and rows that can't win are not shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -32,23 +22,18 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str], payload: li
     """Keep, per distinct `keys` (NULL equal to NULL), the row with the greatest `order` tuple.
 
     `order` lists the ranking columns, most significant first, each compared descending
-    with NULL last. Returns `keys` plus the `order` and `payload` columns of the kept row.
+    with NULL last; the payload breaks what ties remain in the same way. Returns `keys` plus
+    the `order` and `payload` columns of the kept row.
     """
-    payload = [c for c in (payload or []) if c not in order and c not in keys]
-    lead = order[0]
-    top = df.groupBy(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)]).agg(F.max(lead).alias("__top"))
-    match = [df[k].eqNullSafe(top[f"__k{i}"]) for i, k in enumerate(keys)] + [df[lead].eqNullSafe(top["__top"])]
-    candidates = df.join(top, match, "left_semi")
-    best = candidates.groupBy(*keys).agg(F.max(best_struct(order, payload)).alias("__best"))
-    cols = [F.col(k) for k in keys]
-    cols += [F.col(f"__best.o{i}").alias(c) for i, c in enumerate(order)]
-    cols += [F.col(f"__best.p{i}").alias(c) for i, c in enumerate(payload)]
-    return best.select(*cols)
+    columns = order + [c for c in (payload or []) if c not in order and c not in keys]
+    best = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in columns])
+    ranked = df.select(*keys, *columns, F.row_number().over(best).alias("__rank"))
+    return ranked.where("__rank = 1").drop("__rank")
 
 
 def best_of_few(df: DataFrame, keys: list[str], order: list[str], payload: list[str] | None = None) -> DataFrame:
     """`latest_per_key` in one aggregate, for inputs with only a few rows per key (such as a
-    stored winner and one new candidate), where the first ranking step would not pay off."""
+    stored winner and one new candidate), where keeping one row per task before the shuffle would not pay off."""
     payload = [c for c in (payload or []) if c not in order and c not in keys]
     best = df.groupBy(*keys).agg(F.max(best_struct(order, payload)).alias("__best"))
     cols = [F.col(k) for k in keys]

@@ -25,8 +25,17 @@ MODELS = [
 ]
 
 
+# Jobs that keep a model current some other way return exactly what the model's statement does.
+SAME_RESULT = {
+    "scd2_incremental_merge": "hospital_history_scd2",
+    "streaming_hospital_history": "hospital_history_scd2",
+    "responses_incremental_upsert": "staging_survey_responses",
+    "streaming_latest_responses": "staging_survey_responses",
+}
+
+
 def _text(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    return (SQL_DIR / f"{SAME_RESULT.get(name, name)}.sql").read_text()
 
 
 def _body(sql: str) -> str:
@@ -52,4 +61,5 @@ def reference_sql(name: str) -> str:
 
 def all_reference_sql() -> dict[str, str]:
     """Every reference statement by query name."""
-    return {p.stem: reference_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql"))}
+    names = sorted([*SAME_RESULT, *(p.stem for p in SQL_DIR.glob("*.sql"))])
+    return {name: reference_sql(name) for name in names}

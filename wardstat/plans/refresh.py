@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardstat.plans import marts, staging
 from wardstat.plans.checks import data_quality_report
+from wardstat.session import checkpoint_root
 from wardstat.sources.sinks import materialize_table, materialize_view
 
 MODEL_ORDER = [
@@ -46,9 +47,11 @@ def refresh_warehouse(landing: DataFrame, lookup: DataFrame, root: str) -> Wareh
     nothing of an earlier refresh survives. Geography is written before the fact, which
     reads it back from storage.
     """
-    hospitals = materialize_view(staging.staging_hospitals(landing), "staging_hospitals")
-    # Geography, the fact and the row counts all read the latest hospitals: keep them.
-    hospitals.persist(StorageLevel.MEMORY_AND_DISK)
+    published = materialize_view(staging.staging_hospitals(landing), "staging_hospitals")
+    # Geography and the fact both read the latest hospitals. They are kept apart from the view,
+    # which later reads compute anew.
+    checkpoint_root(landing.sparkSession)
+    hospitals = published.checkpoint()
     measures = materialize_view(staging.staging_measures(landing), "staging_measures")
     responses = materialize_view(staging.staging_survey_responses(landing), "staging_survey_responses")
     geography = materialize_table(marts.geography_dimension(hospitals, lookup), root, "geography_dimension", "marts")
@@ -58,7 +61,7 @@ def refresh_warehouse(landing: DataFrame, lookup: DataFrame, root: str) -> Wareh
     )
     return Warehouse(
         {
-            "staging_hospitals": hospitals,
+            "staging_hospitals": published,
             "staging_measures": measures,
             "staging_survey_responses": responses,
             "geography_dimension": geography,

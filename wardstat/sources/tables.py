@@ -15,6 +15,9 @@ DROP_LISTING_SCHEMA = T.StructType(
     ]
 )
 
+# A thousand years: a stream would otherwise skip files much older than the newest one.
+ANY_AGE = "365000d"
+
 LOAD_LOG_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType(), True),
@@ -40,6 +43,23 @@ def table_scan(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
     return reader.parquet(table_path(data_dir, name))
 
 
+def table_stream(spark: SparkSession, path: str, schema: T.StructType, glob: str = "*",
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet table at `path` as a stream: a folder of part files matching `glob`, or one file.
+
+    File streams read folders only, so a table stored as one file is read from its parent
+    folder by its name.
+    """
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(place) and files.getFileStatus(place).isFile():
+        path, glob = place.getParent().toString(), place.getName()
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob).option("maxFileAge", ANY_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
 def read_landing(spark: SparkSession, data_dir: str, name: str = "survey_landing") -> DataFrame:
     """The append-only landing table: 22 text fields and the load stamp."""
     return table_scan(spark, data_dir, name, LANDING_SCHEMA)

@@ -39,7 +39,7 @@ def range_alerts(landing: DataFrame) -> DataFrame:
                 F.struct(
                     F.lit(col).alias("column_name"),
                     F.col(col).alias("raw_value"),
-                    v.cast("decimal(20,2)").alias("value"),
+                    v.try_cast("decimal(20,2)").alias("value"),
                 ),
             )
         )

@@ -4,18 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardstat.sources.tables import table_stream
 from wardstat.spec import LANDING_SCHEMA
 
 
 def landing_stream(
-    spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Landing Parquet files in `folder` (matching `glob`) as a stream with the landing schema.
+    """The landing table at `path`, one Parquet file or a folder of them (matching `glob`), as a stream.
 
     New files are picked up in the order they appear; each file is read once, tracked by
     the query's checkpoint.
     """
-    reader = spark.readStream.schema(LANDING_SCHEMA).option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return table_stream(spark, path, LANDING_SCHEMA, glob, max_files_per_trigger)
