@@ -29,7 +29,7 @@ TEXTS = 500
 
 
 def cut_chunks(data: bytes) -> list[bytes]:
-    """The content-defined chunks of a text in UTF-8; no character is cut apart."""
+    """The content-defined chunks of a text in UTF-8, none for an empty one; no character is cut apart."""
     ends, last = [], 0
     for at in np.flatnonzero(byte_windows(data, 8) >> np.uint64(64 - CUT_BITS) == 0).tolist():
         while at < len(data) and data[at] & 0xC0 == 0x80:
@@ -37,7 +37,7 @@ def cut_chunks(data: bytes) -> list[bytes]:
         if at - last >= LEAST_CHUNK:
             ends.append(at)
             last = at
-    return [data[i:j] for i, j in zip([0, *ends], [*ends, len(data)])]
+    return [data[i:j] for i, j in zip([0, *ends], [*ends, len(data)]) if i < j]
 
 
 def chunk_hashes(chunks: list[bytes]) -> np.ndarray:
