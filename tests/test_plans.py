@@ -80,3 +80,14 @@ def test_the_detector_sees_the_bounded_rank_window(spark, data_root):
 def test_top_k_is_limited_before_the_shuffle(spark, data_root):
     plan = _plan(jobs.top_hospitals_per_state(spark, f"{data_root}/sf0.001"))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize(("name", "scans"), [
+    ("data_quality_report", 4), ("facility_change_log", 0), ("hospital_version_at_load", 0),
+    ("reverted_facilities", 1), ("hospital_history_scd2", 1), ("survey_results_fact", 2),
+])
+def test_the_log_is_not_scanned_again_for_every_use(spark, data_root, name, scans):
+    """Reduced inputs are stored before they are used twice; these scans remain in the last plan
+    (two of the report's four read the small state lookup)."""
+    plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    assert plan.count("FileScan parquet") <= scans

@@ -22,7 +22,7 @@ from wardstat.plans import (
     refresh,
     staging,
 )
-from wardstat.session import work_folder
+from wardstat.session import settled, work_folder
 from wardstat.sources import drop_files, tables
 from wardstat.sources.sinks import materialize_table, materialize_view
 from wardstat.sources.tables import read_landing, seed_load, table_path
@@ -82,7 +82,7 @@ def hospital_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_results_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide scorecard fact (one row per hospital)."""
-    return _models(spark, data_dir)["survey_results_fact"]
+    return _fact(spark, data_dir)
 
 
 def _models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -90,6 +90,11 @@ def _models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return refresh.compute_models(landing_table(spark, data_dir), lookup_table(spark, data_dir))
 
 
+def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard fact over the stored tables."""
+    return refresh.compute_fact(landing_table(spark, data_dir), lookup_table(spark, data_dir))
+
+
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all views and mart tables under a fresh warehouse folder; rows per model."""
     wh = refresh.refresh_warehouse(
@@ -100,7 +105,9 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 23 assertions over the six models with failures and pass/fail."""
-    return checks.data_quality_report(_models(spark, data_dir))
+    models = _models(spark, data_dir)
+    # Several assertions read the scorecard.
+    return checks.data_quality_report(models | {"survey_results_fact": settled(models["survey_results_fact"])})
 
 
 def duplicate_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,12 +117,12 @@ def duplicate_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scorecards with an overall star rating outside one to five."""
-    return checks.star_range_violations(_models(spark, data_dir)["survey_results_fact"])
+    return checks.star_range_violations(_fact(spark, data_dir))
 
 
 def percent_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scorecards with an 'always' percent outside 0 to 100."""
-    return checks.percent_range_violations(_models(spark, data_dir)["survey_results_fact"])
+    return checks.percent_range_violations(_fact(spark, data_dir))
 
 
 def fact_dimension_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,12 +143,12 @@ def hospital_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled and missing measure cells per scorecard."""
-    return checks.pivot_coverage(_models(spark, data_dir)["survey_results_fact"])
+    return checks.pivot_coverage(_fact(spark, data_dir))
 
 
 def percent_composite_sum_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer-percent groups that do not add up to about 100."""
-    return checks.percent_composite_sum_check(_models(spark, data_dir)["survey_results_fact"])
+    return checks.percent_composite_sum_check(_fact(spark, data_dir))
 
 
 def lookup_unmatched_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,8 +241,8 @@ def stale_reload_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_period_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scorecards whose measures come from more than one survey period."""
-    m = _models(spark, data_dir)
-    return history.mixed_period_scorecards(m["staging_survey_responses"], m["survey_results_fact"])
+    responses = staging.staging_survey_responses(landing_table(spark, data_dir))
+    return history.mixed_period_scorecards(responses, _fact(spark, data_dir))
 
 
 def score_change_between_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,11 +303,6 @@ def drop_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingested_rows(listing, f"{root}/target")
 
 
-def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scorecard fact over the stored tables."""
-    return _models(spark, data_dir)["survey_results_fact"]
-
-
 def region_state_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospital counts and mean scores per region and state."""
     return analytics.region_state_scorecard(_fact(spark, data_dir))
@@ -433,7 +435,7 @@ def hospital_peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_score_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill every missing scorecard measure cell, with the method used."""
-    fact = _fact(spark, data_dir).persist()
+    fact = settled(_fact(spark, data_dir))
     return learning.impute_missing_scores(fact, learning.peer_clusters(fact))
 
 

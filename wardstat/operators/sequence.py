@@ -7,7 +7,8 @@ of the order (the calendar day of a stamp). Only the first or last row of a buck
 to look across the bucket edge, and it does so through a small per-bucket summary
 (one row per key and bucket) that is windowed per key.
 
-The bucket must never decrease as the order increases.
+The bucket must never decrease as the order increases. The input is used twice, for the rows and
+for the summary, so it is computed and stored first.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstat.session import settled
+
 
 def day_bucket(ts: str) -> Column:
     """Default bucket: the calendar day of a timestamp."""
@@ -42,7 +45,7 @@ def neighbour(
 
     `order` must be unique within a key.
     """
-    b = df.withColumn("__b", bucket).withColumn("__o", order).withColumn("__p", payload)
+    b = settled(df).withColumn("__b", bucket).withColumn("__o", order).withColumn("__p", payload)
     w = Window.partitionBy(key, "__b").orderBy("__o")
     step = F.lag("__p") if direction == "previous" else F.lead("__p")
     inside = b.withColumn("__in", step.over(w))
@@ -77,7 +80,7 @@ def with_previous(
 
 def fill_forward(df: DataFrame, key: str, order: Column, bucket: Column, value: Column, out: str) -> DataFrame:
     """Add `out`: the last non-NULL `value` at or before each row of the same key in `order`."""
-    b = df.withColumn("__b", bucket).withColumn("__o", order).withColumn("__v", value)
+    b = settled(df).withColumn("__b", bucket).withColumn("__o", order).withColumn("__v", value)
     w = Window.partitionBy(key, "__b").orderBy("__o").rowsBetween(Window.unboundedPreceding, 0)
     inside = b.withColumn("__in", F.last("__v", ignorenulls=True).over(w))
     last = b.groupBy(key, "__b").agg(

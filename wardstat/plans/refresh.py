@@ -5,13 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.plans import marts, staging
 from wardstat.plans.checks import data_quality_report
-from wardstat.session import checkpoint_root
+from wardstat.session import settled
 from wardstat.sources.sinks import materialize_table, materialize_view
 
 MODEL_ORDER = [
@@ -50,8 +49,7 @@ def refresh_warehouse(landing: DataFrame, lookup: DataFrame, root: str) -> Wareh
     published = materialize_view(staging.staging_hospitals(landing), "staging_hospitals")
     # Geography and the fact both read the latest hospitals. They are kept apart from the view,
     # which later reads compute anew.
-    checkpoint_root(landing.sparkSession)
-    hospitals = published.checkpoint()
+    hospitals = settled(published)
     measures = materialize_view(staging.staging_measures(landing), "staging_measures")
     responses = materialize_view(staging.staging_survey_responses(landing), "staging_survey_responses")
     geography = materialize_table(marts.geography_dimension(hospitals, lookup), root, "geography_dimension", "marts")
@@ -72,12 +70,11 @@ def refresh_warehouse(landing: DataFrame, lookup: DataFrame, root: str) -> Wareh
 
 
 def compute_models(landing: DataFrame, lookup: DataFrame) -> dict[str, DataFrame]:
-    """The six models as lazy DataFrames, without publishing anything.
+    """The six models, without publishing anything.
 
-    The latest hospitals feed three models; they are kept (one small row per facility) so
-    the landing table is not ranked again for each.
+    The latest hospitals (one small row per facility) feed three models and are computed once.
     """
-    hospitals = staging.staging_hospitals(landing).persist(StorageLevel.MEMORY_AND_DISK)
+    hospitals = settled(staging.staging_hospitals(landing))
     responses = staging.staging_survey_responses(landing)
     geography = marts.geography_dimension(hospitals, lookup)
     return {
@@ -90,6 +87,13 @@ def compute_models(landing: DataFrame, lookup: DataFrame) -> dict[str, DataFrame
     }
 
 
+def compute_fact(landing: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The scorecard fact alone, without publishing anything."""
+    hospitals = settled(staging.staging_hospitals(landing))
+    geography = marts.geography_dimension(hospitals, lookup)
+    return marts.survey_results_fact(staging.staging_survey_responses(landing), hospitals, geography)
+
+
 def refresh_summary(warehouse: Warehouse) -> DataFrame:
     """Rows per model and the number of its failed assertions."""
     report = data_quality_report(warehouse.models)

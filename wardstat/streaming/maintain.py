@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardstat.plans.incremental import DEFAULT_BUCKETS, merge_history, merge_responses
+from wardstat.plans.incremental import merge_history, merge_responses
 
 
 def with_trigger(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
@@ -39,13 +39,13 @@ def run_foreach_batch(
     return query
 
 
-def maintain_latest_responses(stream: DataFrame, table: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS,
+def maintain_latest_responses(stream: DataFrame, table: str, checkpoint: str, buckets: int | None = None,
                               wait: bool = True, every: str | None = None) -> StreamingQuery:
     """Keep the latest raw response per (facility, measure) at `table` as landing rows stream in."""
     return run_foreach_batch(stream, lambda batch, _id: merge_responses(batch, table, buckets), checkpoint, wait, every)
 
 
-def maintain_history(stream: DataFrame, table: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS,
+def maintain_history(stream: DataFrame, table: str, checkpoint: str, buckets: int | None = None,
                      wait: bool = True, every: str | None = None) -> StreamingQuery:
     """Keep the type-2 hospital history at `table` current as landing rows stream in, late rows included."""
     return run_foreach_batch(stream, lambda batch, _id: merge_history(batch, table, buckets), checkpoint, wait, every)
