@@ -2,12 +2,15 @@
 
 A job reads the tables it needs (`survey_landing`, `state_regions`, `survey_files`,
 `load_history`) from `data_dir`, runs one model or report and returns its result as a
-DataFrame. Jobs that publish tables write them under a fresh folder below the session's
-checkpoint root and return what they wrote, read back from storage.
+DataFrame. Jobs that publish tables return what they wrote, read back from storage. Given an
+`output` folder they keep their tables there: the next run replaces them or goes on from them.
+Without one they write to a fresh folder below the session's checkpoint root.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstat.plans import (
@@ -20,6 +23,7 @@ from wardstat.plans import (
     loading,
     marts,
     refresh,
+    releases,
     staging,
 )
 from wardstat.session import settled, work_folder
@@ -30,6 +34,11 @@ from wardstat.streaming import alerts, ingest, maintain, monitor
 from wardstat.streaming import sources as stream_sources
 
 
+def _place(spark: SparkSession, name: str, output: str | None) -> str:
+    """The lasting folder `name` below `output`, or a fresh one."""
+    return f"{output.rstrip('/')}/{name}" if output else work_folder(spark, name)
+
+
 def landing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table stored in `data_dir`."""
     return read_landing(spark, data_dir)
@@ -62,22 +71,22 @@ def staging_survey_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def typed_response_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_response_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every landing row typed by the staging rules, written partitioned by load date."""
-    return history.write_typed_history(landing_table(spark, data_dir), work_folder(spark, "typed_response_history"))
+    return history.write_typed_history(landing_table(spark, data_dir), _place(spark, "typed_response_history", output))
 
 
-def geography_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def geography_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The geography dimension, written as a table and read back."""
     landing = landing_table(spark, data_dir)
     geo = marts.geography_dimension(staging.staging_hospitals(landing), lookup_table(spark, data_dir))
-    return materialize_table(geo, work_folder(spark, "marts"), "geography_dimension", "marts")
+    return materialize_table(geo, _place(spark, "warehouse", output), "geography_dimension", "marts")
 
 
-def hospital_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+def hospital_history_scd2(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The type-2 hospital history rebuilt from the whole log, written as a table."""
     hist = marts.hospital_history_scd2(landing_table(spark, data_dir))
-    return materialize_table(hist, work_folder(spark, "marts"), "hospital_history_scd2", "marts")
+    return materialize_table(hist, _place(spark, "warehouse", output), "hospital_history_scd2", "marts")
 
 
 def survey_results_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +104,10 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.compute_fact(landing_table(spark, data_dir), lookup_table(spark, data_dir))
 
 
-def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_full_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild all views and mart tables under a fresh warehouse folder; rows per model."""
     wh = refresh.refresh_warehouse(
-        landing_table(spark, data_dir), lookup_table(spark, data_dir), work_folder(spark, "warehouse")
+        landing_table(spark, data_dir), lookup_table(spark, data_dir), _place(spark, "warehouse", output)
     )
     return wh.row_counts()
 
@@ -262,42 +271,66 @@ def star_rating_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_run(spark: SparkSession, data_dir: str, root: str) -> loading.LoadRun:
     """Load the stored drop listing against the stored load log, writing under `root`."""
-    return loading.load_drop_files(
-        tables.read_drop_listing(spark, data_dir), tables.read_load_log(spark, data_dir), f"{root}/landing", f"{root}/load_log"
-    )
+    return loading.load_new_files(tables.read_drop_listing(spark, data_dir), tables.read_load_log(spark, data_dir), root)
 
 
-def drop_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_batch_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse the drop files not yet loaded and append their rows; returns the appended rows."""
-    return _load_run(spark, data_dir, work_folder(spark, "drop_load")).appended
+    return _load_run(spark, data_dir, output or work_folder(spark, "drop_load")).appended
 
 
-def drop_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_load_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the drop files and report per file whether it was skipped, rejected or loaded."""
-    return _load_run(spark, data_dir, work_folder(spark, "drop_load")).outcomes
+    return _load_run(spark, data_dir, output or work_folder(spark, "drop_load")).outcomes
 
 
-def width_violation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def width_violation_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every over-wide field of the unloaded drop files, written to a quarantine folder."""
     return loading.quarantine_violations(
-        tables.read_drop_listing(spark, data_dir), tables.read_load_log(spark, data_dir), work_folder(spark, "quarantine")
+        tables.read_drop_listing(spark, data_dir), tables.read_load_log(spark, data_dir), _place(spark, "quarantine", output)
     )
 
 
-def daily_drop_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_drop_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load new drop files, rebuild every model, run the assertions; rows and failed checks per model."""
     return refresh.daily_refresh(
         tables.read_drop_listing(spark, data_dir),
         tables.read_load_log(spark, data_dir),
         landing_table(spark, data_dir),
         lookup_table(spark, data_dir),
-        work_folder(spark, "daily_refresh"),
+        output or work_folder(spark, "daily_refresh"),
     )
 
 
-def drop_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_impact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecard values that the waiting drop files would change; nothing stored is touched."""
+    trial = _load_run(spark, data_dir, work_folder(spark, "drop_preview"))
+    return releases.scorecard_changes(landing_table(spark, data_dir), trial.appended)
+
+
+def warehouse_release_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring one warehouse up to date in three runs (no drop files, the older half, all); what each run changed."""
+    root = output or work_folder(spark, "releases")
+    files, log = tables.read_drop_listing(spark, data_dir), tables.read_load_log(spark, data_dir)
+    landing, lookup = landing_table(spark, data_dir), lookup_table(spark, data_dir)
+    arrivals = [files.limit(0), drop_files.older_half(files), files]
+    runs = [releases.release(n, f, log, landing, lookup, root) for n, f in enumerate(arrivals, start=1)]
+    return reduce(DataFrame.unionByName, runs)
+
+
+def landing_id_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The landing log with damaged facility and measure ids restored, written as a table of its own."""
+    return diagnostics.write_repaired(landing_table(spark, data_dir), _place(spark, "repaired_landing", output))
+
+
+def restated_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published values that a later load changed for the same survey period."""
+    return history.restated_values(landing_table(spark, data_dir))
+
+
+def drop_stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the stored drop listing into a landing target of its own until caught up."""
-    root = work_folder(spark, "drop_stream")
+    root = _place(spark, "drop_stream", output)
     listing = drop_files.listing_stream(spark, table_path(data_dir, "survey_files"))
     ingest.ingest_drop_stream(listing, tables.read_load_log(spark, data_dir), f"{root}/target", f"{root}/checkpoint")
     return ingest.ingested_rows(listing, f"{root}/target")
@@ -363,9 +396,9 @@ def stratified_facility_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.stratified_facility_sample(_fact(spark, data_dir))
 
 
-def scorecard_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_partitioned_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the scorecards partitioned by region and state; rows per partition."""
-    return analytics.export_partitioned(_fact(spark, data_dir), work_folder(spark, "scorecard_export"))
+    return analytics.export_partitioned(_fact(spark, data_dir), _place(spark, "scorecard_export", output))
 
 
 # Load instant that splits landing into an already-stored part and newly arrived rows.
@@ -395,30 +428,30 @@ def _landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_sources.landing_stream(spark, table_path(data_dir, "survey_landing"))
 
 
-def streaming_latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_latest_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the latest typed response per key current from the landing stream."""
-    root = work_folder(spark, "stream_latest")
+    root = _place(spark, "latest_responses", output)
     maintain.maintain_latest_responses(_landing_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
     return incremental.read_responses(spark, f"{root}/table")
 
 
-def streaming_hospital_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_hospital_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Maintain the type-2 hospital history from the landing stream."""
-    root = work_folder(spark, "stream_history")
+    root = _place(spark, "hospital_history", output)
     maintain.maintain_history(_landing_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
     return incremental.read_history(spark, f"{root}/table")
 
 
-def streaming_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_load_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hourly landing rows, facilities and measures, maintained from the landing stream."""
-    root = work_folder(spark, "stream_monitor")
+    root = _place(spark, "load_monitor", output)
     monitor.run_load_monitor(_landing_stream(spark, data_dir), root, f"{root}/checkpoint")
     return monitor.read_monitor(spark, root)
 
 
-def streaming_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_quality_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Typed values outside their range, appended to an alert table as rows stream in."""
-    root = work_folder(spark, "stream_alerts")
+    root = _place(spark, "quality_alerts", output)
     alerts.stream_alerts(_landing_stream(spark, data_dir), f"{root}/alerts", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/alerts")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.functions.casts import safe_date, safe_decimal, safe_int
@@ -97,14 +97,42 @@ def facility_name_variants(landing: DataFrame) -> DataFrame:
     )
 
 
-def measure_id_variants(landing: DataFrame, known_ids: list[str] = PIVOT_IDS) -> DataFrame:
-    """Raw measure ids that match a pivot id only after trimming and upper-casing."""
+def restored_measure_id(known_ids: list[str]) -> Column:
+    """The known id that a measure id matches only after trimming and upper-casing, else NULL."""
     canon = F.upper(F.regexp_replace(F.col("survey_measure_id"), r"^\s+|\s+$", ""))
-    rows = landing.where(
-        F.col("survey_measure_id").isNotNull()
-        & ~F.col("survey_measure_id").isin(*known_ids)
-        & canon.isin(*known_ids)
+    return F.when(~F.col("survey_measure_id").isin(*known_ids) & canon.isin(*known_ids), canon)
+
+
+def repaired_ids(landing: DataFrame) -> DataFrame:
+    """The landing rows with damaged facility and measure ids restored.
+
+    A facility id without its leading zeros is restored where only one full id is possible;
+    otherwise the row is `ambiguous`. `repaired` tells rows with a changed id.
+    """
+    full = facility_id_zero_variants(landing).groupBy(F.col("short_id").alias("facility_id")).agg(
+        F.min("full_id").alias("__full"), (F.count(F.lit(1)) > 1).alias("__several")
+    )
+    ambiguous = F.coalesce("__several", F.lit(False))
+    facility, measure = F.when(~ambiguous, F.col("__full")), restored_measure_id(PIVOT_IDS)
+    restored = {"facility_id": facility, "survey_measure_id": measure}
+    return landing.join(full, "facility_id", "left").select(
+        *[F.coalesce(restored[c], F.col(c)).alias(c) if c in restored else F.col(c) for c in LANDING_COLUMNS],
+        (facility.isNotNull() | measure.isNotNull()).alias("repaired"),
+        ambiguous.alias("ambiguous"),
     )
+
+
+def write_repaired(landing: DataFrame, path: str) -> DataFrame:
+    """Write the repaired log to `path`, ambiguous rows in a folder of their own for review; read it back."""
+    rows = repaired_ids(landing)
+    rows.write.mode("overwrite").partitionBy("ambiguous").parquet(path)
+    return landing.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def measure_id_variants(landing: DataFrame, known_ids: list[str] = PIVOT_IDS) -> DataFrame:
+    """Raw measure ids that match a pivot id only after trimming and upper-casing."""
+    canon = restored_measure_id(known_ids)
+    rows = landing.where(canon.isNotNull())
     return rows.groupBy(F.col("survey_measure_id").alias("raw_id")).agg(
         F.first(canon).alias("canonical_id"),
         F.count(F.lit(1)).alias("rows"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardstat.plans import marts, staging
 from wardstat.plans.checks import data_quality_report
+from wardstat.plans.loading import LoadRun, load_new_files, read_appended_landing
 from wardstat.session import settled
 from wardstat.sources.sinks import materialize_table, materialize_view
 
@@ -103,31 +104,19 @@ def refresh_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def daily_refresh(
-    files: DataFrame,
-    load_log: DataFrame,
-    landing: DataFrame,
-    lookup: DataFrame,
-    root: str,
-) -> DataFrame:
-    """End to end: load new drop files, rebuild every model, run the assertions, summarise.
+def take_in(files: DataFrame, load_log: DataFrame, landing: DataFrame, lookup: DataFrame,
+            root: str) -> tuple[LoadRun, Warehouse]:
+    """Load the new drop files below `root`, then rebuild every model in `root/warehouse`.
 
     New rows go to `root/landing` and outcomes to `root/load_log`; the log read for skipping
     is `load_log` plus those outcomes, so a second run over the same files appends nothing.
-    The landing used for the rebuild is `landing` plus everything appended under `root`.
+    The models are built from `landing` plus everything appended under `root`.
     """
-    from wardstat.plans.loading import (
-        load_drop_files,
-        prepare_load_targets,
-        read_appended_landing,
-        read_load_entries,
-    )
+    run = load_new_files(files, load_log, root)
+    all_landing = landing.unionByName(read_appended_landing(files.sparkSession, f"{root}/landing"))
+    return run, refresh_warehouse(all_landing, lookup, f"{root}/warehouse")
+
 
-    spark = files.sparkSession
-    landing_dir, log_dir = f"{root}/landing", f"{root}/load_log"
-    prepare_load_targets(spark, landing_dir, log_dir)
-    full_log = load_log.unionByName(read_load_entries(spark, log_dir))
-    load_drop_files(files, full_log, landing_dir, log_dir)
-    all_landing = landing.unionByName(read_appended_landing(spark, landing_dir))
-    warehouse = refresh_warehouse(all_landing, lookup, f"{root}/warehouse")
-    return refresh_summary(warehouse)
+def daily_refresh(files: DataFrame, load_log: DataFrame, landing: DataFrame, lookup: DataFrame, root: str) -> DataFrame:
+    """End to end: take in new drop files, run the assertions, summarise each model."""
+    return refresh_summary(take_in(files, load_log, landing, lookup, root)[1])
