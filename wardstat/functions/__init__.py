@@ -5,7 +5,6 @@ from wardstat.functions.keys import composite_key, hash_key, stamp_text, surroga
 from wardstat.functions.rules import (
     classify_measure_type,
     classify_with_rules,
-    coalesce_default,
     like_any,
     out_of_range,
 )
@@ -14,7 +13,6 @@ from wardstat.functions.text import null_sentinels, normalize_spaces
 __all__ = [
     "classify_measure_type",
     "classify_with_rules",
-    "coalesce_default",
     "composite_key",
     "date_key",
     "hash_key",

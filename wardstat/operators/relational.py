@@ -1,4 +1,4 @@
-"""Projections, joins and simple aggregates."""
+"""Lookups in small tables."""
 
 from __future__ import annotations
 
@@ -6,27 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project_rename(df: DataFrame, mapping: list[tuple[str, str]] | dict[str, str]) -> DataFrame:
-    """Select columns under new names, in mapping order."""
-    items = mapping.items() if isinstance(mapping, dict) else mapping
-    return df.select(*[F.col(src).alias(dst) for src, dst in items])
-
-
-def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Distinct tuples of `cols`; NULLs compare equal."""
-    return df.select(*cols).distinct()
-
-
-def first_seen(df: DataFrame, cols: list[str], ts: str, alias: str = "first_seen") -> DataFrame:
-    """Earliest non-NULL `ts` of each distinct tuple of `cols` (NULL when it has none)."""
-    return df.groupBy(*cols).agg(F.min(ts).alias(alias))
-
-
-def count_rows(df: DataFrame, alias: str = "cnt") -> DataFrame:
-    """Global row count; one row even for empty input."""
-    return df.agg(F.count(F.lit(1)).alias(alias))
-
-
 def small_side(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark `df` for broadcast only after proving it holds at most `max_rows` rows.
 
@@ -38,11 +17,6 @@ def small_side(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
-def join_inner(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    """Equi-join keeping matched rows; NULL keys never match."""
-    return left.join(right, on=on, how="inner")
-
-
 def join_lookup(
     df: DataFrame,
     lookup: DataFrame,
@@ -62,8 +36,3 @@ def join_lookup(
         val = F.col(f"__lk_{c}")
         out.append((F.coalesce(val, fallback) if fallback is not None else val).alias(c))
     return joined.select(*out)
-
-
-def join_on_hash_key(df: DataFrame, dim: DataFrame, key: str, key_expr: Column) -> DataFrame:
-    """Left join on a key computed from `df`'s columns; no defaults for unmatched rows."""
-    return df.withColumn(key, key_expr).join(dim, on=key, how="left")
