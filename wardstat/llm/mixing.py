@@ -3,14 +3,14 @@
 A classifier fitted on labelled documents gives each document a share in every domain.
 Projected-gradient least squares then finds how often each document is to be read, so that the
 expected tokens of each domain meet their targets with the least change for any token. A step
-needs only one sum for each domain from all documents, and a document's rate follows from its
+needs only a few sums for each domain from all documents, and a document's rate follows from its
 own shares and the steps so far. So no rates are stored or exchanged between steps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,8 @@ WIDTHS = (5,)
 SAMPLE = 1000
 #: Steps at most, and the part of all tokens by which a domain may miss its target.
 STEPS, TOLERANCE = 60, 1e-3
+#: Lengths tried for each step. Documents held at the least rate don't follow, so the others may have far to go.
+LENGTHS = (1, 4, 16, 64)
 
 
 class DomainClassifier:
@@ -38,12 +40,15 @@ class DomainClassifier:
         own = np.array(domains, object)
         nothing = np.zeros((len(texts), 0))
         self.models = [LinearModel(texts, nothing, (own == n).astype(int)) for n in names] if len(names) > 1 else []
+        #: N-grams that any of the models weighs; the others are left out before the models look.
+        self.weighed = np.any([m.column >= 0 for m in self.models], axis=0) if self.models else None
 
     def shares(self, texts: list[str | None]) -> np.ndarray:
         """One row a text, one column a domain."""
         if not self.models:
             return np.ones((len(texts), 1))
-        seen, nothing = [grams(t, WIDTHS) for t in texts], np.zeros((len(texts), 0))
+        every, nothing = (grams(t, WIDTHS) for t in texts), np.zeros((len(texts), 0))
+        seen = [g[self.weighed[g]] for g in every]
         found = np.column_stack([m.probabilities(seen, nothing) for m in self.models]) + 1e-9
         return found / found.sum(1, keepdims=True)
 
@@ -127,11 +132,19 @@ def fit_mix(documents: DataFrame, labels: DataFrame, weights: dict[str, float],
     # Steps are measured against how much all documents together move each domain.
     reach = totals(*(tokens * a * b for a in share for b in share)).reshape(len(names), -1)
     reach += np.eye(len(names)) * 1e-9 * np.trace(reach)
+
+    def totals_after(steps: list[np.ndarray]) -> np.ndarray:
+        """The tokens of each domain once each of `steps` is taken, one row a step, in one pass."""
+        rates = [document_rate(replace(mix, steps=[*mix.steps, s]), F.col("measured.shares")).alias(f"rate_{n}") for n, s in enumerate(steps)]
+        sums = [F.sum(tokens * s * F.col(f"rate_{n}")) for n in range(len(steps)) for s in share]
+        return np.array(measured.select("measured", *rates).agg(*sums).first(), float).reshape(len(steps), -1)
+
     while len(mix.steps) < STEPS and np.abs(now - target).max() > TOLERANCE * target.sum():
-        mix.steps.append(np.linalg.solve(reach, now - target))
-        rate = document_rate(mix, F.col("measured.shares"))
-        rated = measured.select("measured", rate.alias("rate"))
-        now = np.array([v or 0.0 for v in rated.agg(*(F.sum(tokens * s * F.col("rate")) for s in share)).first()], float)
+        steps = [n * np.linalg.solve(reach, now - target) for n in LENGTHS]
+        after = totals_after(steps)
+        best = np.argmin([miss @ np.linalg.solve(reach, miss) for miss in after - target])
+        mix.steps.append(steps[best])
+        now = after[best]
     return mix, measured
 
 
