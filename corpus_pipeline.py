@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardstat.llm.chunk_reuse import encode_documents, with_digests
 from wardstat.llm.line_dedup import drop_repeated_lines
-from wardstat.llm.mixing import LANGUAGE_WEIGHTS, copies, document_rate, document_shares, fit_mix, language_labels
+from wardstat.llm.mixing import LANGUAGE_WEIGHTS, copies, fit_mix, language_labels, text_rate
 from wardstat.llm.pieces import tokenizer_path
 from wardstat.llm.simhash import near_duplicates
 from wardstat.llm.tables import read_table
@@ -42,7 +42,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, as often as the language targets ask for: once at least."""
     mix, _ = fit_mix(docs, language_labels(spark, sf_dir), LANGUAGE_WEIGHTS, least_rate=1.0)
-    times = copies(document_rate(mix, document_shares(spark, mix)["shares"]), F.col("doc_id"))
+    times = copies(text_rate(spark, mix), F.col("doc_id"))
     return docs.select(F.struct("*").alias("row"), F.explode(F.array_repeat(F.lit(True), times))).select("row.*")
 
 

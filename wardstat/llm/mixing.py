@@ -96,6 +96,23 @@ def document_rate(mix: Mix, shares: str | Column) -> Column:
     return rate(shares)
 
 
+def text_rate(spark: SparkSession, mix: Mix, text: str = "text") -> Column:
+    """The reading rate of the text, whose shares are found on the way.
+
+    One function instead of two in a row: each of those would hold a Python worker of its own.
+    """
+    classifier = spark.sparkContext.broadcast(mix.classifier)
+    steps, least_rate = list(mix.steps), mix.least_rate
+
+    @F.pandas_udf("double")
+    def rate(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            parts = (texts.iloc[at : at + 256].tolist() for at in range(0, len(texts), 256))
+            yield pd.Series([r for p in parts for r in reading_rates(classifier.value.shares(p), steps, least_rate)], dtype=float)
+
+    return rate(text)
+
+
 def copies(rate: Column, key: Column) -> Column:
     """A whole number of readings whose mean over many documents is `rate`; `key` decides the rounding."""
     return F.floor(rate + F.pmod(F.xxhash64(key), F.lit(1 << 20)) / (1 << 20)).cast("int")
