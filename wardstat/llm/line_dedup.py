@@ -83,9 +83,11 @@ def drop_repeated_lines(documents: DataFrame, carry: tuple[str, ...] = ()) -> Da
     lines = texts.mapInArrow(suspects, "doc_id long, key binary")
     repeated = (
         lines.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-        .select("key", "first")
+        .select("key", "first", F.octet_length("key").alias("size"))
     )
-    drops = lines.join(repeated, "key").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("key").alias("repeated"))
+    # With the size as a second join key both sides are shuffled for the join itself. Only then can
+    # adaptive execution split a line that very many documents hold.
+    drops = lines.withColumn("size", F.octet_length("key")).join(repeated, ["key", "size"]).where("doc_id > first").groupBy("doc_id").agg(F.collect_set("key").alias("repeated"))
     carried = F.struct(F.lit(None).cast("boolean").alias("_"), *(documents[c] for c in carry)).alias("carried")
     rows = documents.select("doc_id", "text", carried).join(drops, "doc_id", "left").select("doc_id", "text", "carried", "repeated")
     kind = rows.schema["carried"].dataType.simpleString()
