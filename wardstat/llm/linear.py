@@ -19,6 +19,8 @@ BUCKET_BITS = 22
 KEPT, RIDGE = 400, 1.0
 #: Labelled rows a model is fitted on at most, for each combination of labels.
 SAMPLE = 2500
+#: Parts in which the labels of one combination are cut down to a sample.
+SHARES = 64
 
 
 def grams(text: str | None, widths: tuple[int, ...]) -> np.ndarray:
@@ -82,9 +84,13 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, names: list[str], w
     picked by a hash of their id, so the same table gives the same sample.
     """
     known = labels.select("doc_id", *names).dropna().distinct()
-    # Row numbers per combination are limited in each task before the shuffle, on narrow rows.
-    order = Window.partitionBy(*names).orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = known.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= most).drop("_n")
+    # Each combination is first cut down in SHARES parts, so that the task which picks from the rest
+    # sees at most SHARES * most narrow rows, however many labels there are.
+    picked = known.withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)))
+    for parts in ([*names, "_part"], names):
+        order = Window.partitionBy(*parts).orderBy(F.xxhash64("doc_id"), "doc_id")
+        picked = picked.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= most).drop("_n")
+    picked = picked.drop("_part")
 
     def measure(batches):
         for batch in batches:
