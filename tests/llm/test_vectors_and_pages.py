@@ -72,6 +72,22 @@ def test_vector_groups(vectors):
     assert vector_dedup.near_duplicate_vectors(vectors.limit(0)).count() == 0
 
 
+def test_all_links_are_found_across_many_lists(spark, monkeypatch):
+    # Made-up vectors around a few directions, spread so that many pairs are just close enough to link.
+    monkeypatch.setattr(vector_dedup, "LIST_ROWS", 8)
+    rng = np.random.default_rng(2)
+    points = (np.repeat(rng.normal(size=(4, 12)), 400, axis=0) + rng.normal(scale=0.25, size=(1600, 12))).astype(np.float32)
+    unit = vector_dedup.unit(points)
+    near = unit @ unit.T >= 0.93
+    rows = spark.createDataFrame([(n, v, 0) for n, v in enumerate(points.tolist())], "vec_id long, embedding array<float>, label int")
+    found = {r.vec_id: r for r in vector_dedup.near_duplicate_vectors(rows).collect()}
+    assert [found[n].n_links for n in range(1600)] == (near.sum(1) - 1).tolist()
+    group = np.arange(1600)
+    for _ in range(50):
+        group = np.where(near, group, 1600).min(1)
+    assert [found[n].component_id for n in range(1600)] == group.tolist()
+
+
 def test_recall_on_stored_vectors(spark, data_root):
     path = f"{data_root}/sf0.1"
     rows = spark.read.parquet(f"{path}/embeddings.parquet").where("embedding IS NOT NULL AND label IS NOT NULL").collect()

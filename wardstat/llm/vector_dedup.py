@@ -1,10 +1,10 @@
 """Near-duplicate embeddings by product quantisation.
 
 Unit vectors fall into coarse inverted lists. What a vector differs from its list's centre is
-stored as one short code for each subspace. A vector looks into the lists nearest to it, where
-tables of its distances to all codewords give the approximate distance to each entry. As every
-entry also stores its coding error, the triangle inequality keeps each true neighbour of a
-list among the candidates, and these are compared exactly.
+stored as one short code for each subspace. A vector looks into every list that can hold a
+neighbour of it, where tables of its distances to all codewords give the approximate distance to
+each entry. As every entry also stores its coding error, the triangle inequality keeps each true
+neighbour of a list among the candidates, and these are compared exactly. So no link is lost.
 """
 
 from __future__ import annotations
@@ -18,11 +18,11 @@ from wardstat.llm.tables import finite_vector, read_table
 from wardstat.operators.graph import linked_components
 from wardstat.session import checkpoint_root
 
-#: The index is fitted on this many vectors at most, with one list for so many rows.
+#: The index is fitted on this many vectors at most, with one list for so many rows of a label.
 SAMPLE, LIST_ROWS, MOST_LISTS = 16384, 4096, 4096
-SUBSPACES, CODEWORDS, PROBES = 8, 64, 8
-#: Rows of an inverted list that one task compares at a time.
-BLOCK = 4096
+SUBSPACES, CODEWORDS = 8, 64
+#: Rows of an inverted list, and vectors looking into it, that one task compares at a time.
+BLOCK, ASKING = 4096, 16384
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -58,9 +58,22 @@ class Quantiser:
         self.spaces = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
         self.words = [centres(rest[:, s], CODEWORDS) for s in self.spaces]
 
-    def probes(self, vectors: np.ndarray) -> np.ndarray:
-        """The nearest lists of each vector, its own first."""
-        return np.argsort(squared_distances(vectors, self.coarse), axis=1, kind="stable")[:, :PROBES]
+    def probes(self, vectors: np.ndarray, reach: float) -> list[list[int]]:
+        """The lists that each vector looks into for others within `reach`: its own, then later ones.
+
+        Entries of another list lie beyond the plane halfway between both centres, so a list whose
+        plane is out of reach holds no neighbour. Of two lists, the vectors of the earlier one
+        look into the later one, hence each pair is met.
+        """
+        found = []
+        for start in range(0, len(vectors), 1024):
+            away = squared_distances(vectors[start : start + 1024], self.coarse)
+            home = away.argmin(1)
+            apart = np.sqrt(squared_distances(self.coarse[home], self.coarse))
+            # The small addend covers rounding where two centres nearly coincide.
+            near = away - away.min(1)[:, None] <= 2 * apart * reach + 1e-9
+            found += [[h, *(np.flatnonzero(n[h + 1 :]) + h + 1).tolist()] for h, n in zip(home.tolist(), near)]
+        return found
 
     def encode(self, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The codes of residuals and the length of what the codes leave out."""
@@ -74,6 +87,11 @@ class Quantiser:
         return np.sqrt(sum(table[:, codes[:, n]] for n, table in enumerate(tables)))
 
 
+def link_reach(least: float) -> float:
+    """The distance of unit vectors whose cosine is `least`, with room for rounding."""
+    return np.sqrt(max(0, 2 - 2 * least)) + 1e-6
+
+
 def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest node reachable from each of `count` nodes over the links (a, b)."""
     label = np.arange(count)
@@ -88,7 +106,7 @@ def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _compare(quantisers: dict[int, Quantiser], least: float):
-    reach = np.sqrt(2 - 2 * least) + 1e-6
+    reach = link_reach(least)
 
     def compare(key: tuple, asking: pd.DataFrame, listed: pd.DataFrame) -> pd.DataFrame:
         """Links found in one block of a list: what they add to each row's count, and its group there."""
@@ -100,7 +118,12 @@ def _compare(quantisers: dict[int, Quantiser], least: float):
         queries, entries = (unit(np.stack(t["embedding"].to_numpy())) for t in (asking, listed))
         codes, left_out = quantiser.encode(entries - quantiser.coarse[at])
         query_ids, entry_ids = asking["id"].to_numpy(), listed["id"].to_numpy()
-        pairs = []
+        ids, where = np.unique(np.concatenate([query_ids, entry_ids]), return_inverse=True)
+        query_at, entry_at = where[: len(query_ids)], where[len(query_ids) :]
+        # Entries don't look into the lists before their own, so they won't find these links themselves.
+        query_copies = asking["copies"].to_numpy() * (asking["home"].to_numpy() != at)
+        entry_copies = listed["copies"].to_numpy()
+        links, root = np.zeros(len(ids)), np.arange(len(ids))
         for start in range(0, len(queries), 256):
             some = queries[start : start + 256]
             near = quantiser.distances(some - quantiser.coarse[at], codes) <= reach + left_out
@@ -108,18 +131,13 @@ def _compare(quantisers: dict[int, Quantiser], least: float):
             for n in range(0, len(q), 1 << 16):
                 i, j = q[n : n + (1 << 16)], e[n : n + (1 << 16)]
                 linked = np.einsum("ij,ij->i", some[i], entries[j]) >= least
-                pairs.append((i[linked] + start, j[linked]))
-        q, e = (np.concatenate(x) for x in zip(*pairs)) if pairs else (np.zeros(0, int),) * 2
-        if not len(q):
-            return empty
-        # An entry that doesn't look into the query's own list won't find this link itself.
-        home = np.stack(asking["probes"].to_numpy())[:, 0]
-        unseen = ~(np.stack(listed["probes"].to_numpy())[e] == home[q][:, None]).any(1)
-        ids, where = np.unique(np.concatenate([query_ids, entry_ids]), return_inverse=True)
-        a, b = where[: len(query_ids)][q], where[len(query_ids) :][e]
-        links = np.bincount(a, listed["copies"].to_numpy()[e], len(ids)) + np.bincount(b, asking["copies"].to_numpy()[q] * unseen, len(ids))
-        met = np.union1d(a, b)
-        return pd.DataFrame({"id": ids[met], "links": links[met].astype("int64"), "root": ids[_roots(len(ids), a, b)[met]]})
+                i, j = i[linked] + start, j[linked]
+                if len(i):
+                    a, b = query_at[i], entry_at[j]
+                    links += np.bincount(a, entry_copies[j], len(ids)) + np.bincount(b, query_copies[i], len(ids))
+                    root = _roots(len(ids), root[a], root[b])[root]
+        met = (links > 0) | (root != np.arange(len(ids)))
+        return pd.DataFrame({"id": ids[met], "links": links[met].astype("int64"), "root": ids[root[met]]})
 
     return compare
 
@@ -127,10 +145,11 @@ def _compare(quantisers: dict[int, Quantiser], least: float):
 def _fit(distinct: DataFrame, rows: int) -> dict[int, Quantiser]:
     """A quantiser for each length of vector, fitted on a sample of at most `SAMPLE` vectors.
 
+    `rows` is the number of vectors of the largest label, as each label has its own entries in a list.
     Lengths that the sample misses are rare; their vectors share one list and are compared all the same.
     """
     sample = distinct.select("embedding").orderBy(F.xxhash64("embedding")).limit(SAMPLE).toPandas()["embedding"]
-    lists = min(MOST_LISTS, -(-rows // LIST_ROWS))
+    lists = max(1, min(MOST_LISTS, -(-rows // LIST_ROWS)))
     by_width = {w: unit(np.stack(v.to_numpy())) for w, v in sample.groupby(sample.map(len))}
     missed = distinct.select(F.size("embedding").alias("w")).distinct().where(~F.col("w").isin(list(by_width) or [0]))
     return {w: Quantiser(v, lists) for w, v in by_width.items()} | {r.w: Quantiser(np.ones((1, r.w)), 1) for r in missed.collect()}
@@ -140,9 +159,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.93) -> Da
     """(vec_id, n_links, component_id, kept) for each row of `vectors` (vec_id, embedding, label).
 
     Vectors link when their labels are equal and their cosine in double precision is at least
-    `least_cosine`. Every link reported is exact; links between vectors whose lists are far
-    apart may be missed (the tests hold recall above 0.9). `n_links` counts the other rows linked
-    directly, `component_id` is the smallest vec_id reachable, itself included, and `kept` marks
+    `least_cosine`. Every link is found. `n_links` counts the other rows linked directly, `component_id` is the smallest vec_id reachable, itself included, and `kept` marks
     the rows that carry their component's id. Vectors that are null, zero, or hold null or
     non-finite components, and rows with a null label or vec_id, link with nothing. Vectors of
     different length don't link. Other columns are left out.
@@ -157,31 +174,36 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.93) -> Da
         finite_vector(F.col("embedding")) & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
     )
     distinct = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
-    quantisers = spark.sparkContext.broadcast(_fit(distinct, distinct.count()))
+    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    quantisers = spark.sparkContext.broadcast(_fit(distinct, largest))
+    reach = link_reach(least_cosine)
 
     @F.pandas_udf("array<int>")
     def probes(embedding: pd.Series) -> pd.Series:
         widths, out = embedding.map(len).to_numpy(), [None] * len(embedding)
         for width in set(widths.tolist()):
             at = np.flatnonzero(widths == width)
-            for i, found in zip(at.tolist(), quantisers.value[width].probes(unit(np.stack(embedding.to_numpy()[at]))).tolist()):
+            for i, found in zip(at.tolist(), quantisers.value[width].probes(unit(np.stack(embedding.to_numpy()[at])), reach)):
                 out[i] = found
         return pd.Series(out, dtype=object)
 
-    listed = distinct.select("*", F.size("embedding").alias("width"), probes("embedding").alias("probes")).withColumn("list", F.col("probes")[0])
+    listed = distinct.select("*", F.size("embedding").alias("width"), probes("embedding").alias("probes")).withColumn("home", F.col("probes")[0])
     listed = listed.checkpoint()
-    blocks = listed.groupBy("width", "label", "list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    key = ["width", "label", "list", "entry_block", "query_block"]
-    entries = listed.join(blocks, key[:3]).select("*", own.alias("entry_block"), every.alias("query_block"))
-    asking = listed.withColumn("list", F.explode("probes")).join(blocks, key[:3]).select("*", own.alias("query_block"), every.alias("entry_block"))
+    lists = ["width", "label", "list"]
+    blocks = listed.select("width", "label", "home", F.explode("probes").alias("list")).groupBy(*lists).agg(
+        F.ceil(F.count_if(F.col("list") == F.col("home")) / BLOCK).alias("entry_blocks"), F.ceil(F.count("*") / ASKING).alias("query_blocks")
+    ).where("entry_blocks > 0")
+    own = lambda count: F.pmod(F.xxhash64("id"), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    key = [*lists, "entry_block", "query_block"]
+    entries = listed.withColumn("list", F.col("home")).join(blocks, lists).select("*", own("entry_blocks").alias("entry_block"), every("query_blocks").alias("query_block"))
+    asking = listed.withColumn("list", F.explode("probes")).join(blocks, lists).select("*", own("query_blocks").alias("query_block"), every("entry_blocks").alias("entry_block"))
 
     def compare(key: tuple, a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         return _compare(quantisers.value, least_cosine)(key, a, b)
 
     # Aliases tell the columns of the two sides apart, which come from one table.
-    columns = [F.col(c).alias(c) for c in (*key, "id", "copies", "embedding", "probes")]
+    columns = [F.col(c).alias(c) for c in (*key, "id", "copies", "embedding", "home")]
     found = (
         asking.select(columns).groupBy(*key).cogroup(entries.select(columns).groupBy(*key))
         .applyInPandas(compare, "id long, links long, root long").checkpoint()
