@@ -58,6 +58,32 @@ def test_pseudonyms_keep_formats_and_link_values():
     assert pseudonyms.pseudonymise(decoys, KEY) == (decoys, [])
 
 
+@pytest.mark.parametrize("before, value, after, kind", [
+    # Made-up personal data: well-known sample numbers beside other numbers and words.
+    ("card ", "4111 1111 1111 1111", " 12/27", "card"),
+    ("card ", "4111 1111 1111 1111", " 123", "card"),
+    ("card ", "4111111111111111", " 123 ok", "card"),
+    ("cards: 2 ", "4111-1111-1111-1111", "", "card"),
+    ("99 88 77 ", "4111 1111 1111 1111", " 12", "card"),
+    ("order AB12 ", "4111 1111 1111 1111", "", "card"),
+    ("pay ", "ES9121000418450200051332", " EUR", "iban"),
+    ("pay ", "BE68 5390 0754 7034", " BANK USD", "iban"),
+    ("pay AB12 3456 7890 ", "DE89 3704 0044 0532 0130 00", " EUR", "iban"),
+])
+def test_numbers_are_found_beside_others(before, value, after, kind):
+    alone = pseudonyms.pseudonymise(value, KEY)
+    assert alone[1] == [kind] and alone[0] != value
+    assert pseudonyms.pseudonymise(before + value + after, KEY) == (before + alone[0] + after, [kind])
+
+
+def test_values_after_a_failed_number_are_found():
+    # Made-up numbers: a reference that is no card number, then a date; and a plain list of numbers.
+    new, kinds = pseudonyms.pseudonymise("ref 1234567890123 2020/01/02", KEY)
+    assert kinds == ["date"] and new.startswith("ref 1234567890123 ")
+    numbers = " ".join(map(str, range(1, 100)))
+    assert len(pseudonyms.pseudonymise(numbers, KEY)[1]) <= 1
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 10, 97, 1000):
         assert sorted(pseudonyms.permute(n, size, KEY, "t") for n in range(size)) == list(range(size))

@@ -39,6 +39,17 @@ PATTERNS = {
 }
 PERSONAL = re.compile("|".join(f"(?P<{kind}>{re.sub(r'\\([12])', lambda m: f'(?P=mark{m[1]})', pattern.replace('([-/])', '(?P<mark1>[-/])').replace('([-/.])', '(?P<mark2>[-/.])'))})" for kind, pattern in PATTERNS.items()))
 HINT = re.compile(r"[0-9@]")
+#: Characters of an IBAN in each country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "GI IL IQ OM SO TL", 24: "AD AE CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+        31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 
 
 def permute(value: int, size: int, key: bytes, format_name: str) -> int:
@@ -168,21 +179,64 @@ REPLACE: dict[str, Callable[[str, bytes], str | None]] = {
 }
 
 
+def _card_readings(value: str, whole: bool) -> Iterator[tuple[int, int]]:
+    """Where a card number may stand in a run of digit groups: all of it if `whole`, then from each group on, longest first.
+
+    Parts of a run have groups of at least 3 digits, as cards are written. Lists of small numbers
+    would otherwise often hold a part whose check digit fits by chance.
+    """
+    if whole:
+        yield 0, len(value)
+    groups = [(g.start(), g.end()) for g in re.finditer(r"\d+", value)]
+    for n, (start, _) in enumerate(groups):
+        ends, digits = [], 0
+        for a, b in groups[n:]:
+            digits += b - a
+            if b - a < 3:
+                break
+            if 13 <= digits <= 19:
+                ends.append(b)
+        yield from ((start, end) for end in reversed(ends))
+
+
+def _iban_readings(value: str) -> Iterator[tuple[int, int]]:
+    """Where an IBAN may end in a run of groups: at its country's length, else after any group, longest first."""
+    places = [n for n, x in enumerate(value, 1) if x != " "]
+    length = IBAN_LENGTHS.get(value[:2], len(places))
+    if length <= len(places):
+        yield 0, places[length - 1]
+    yield from ((0, g.end()) for g in reversed(list(re.finditer(r"\w+", value))) if len(value[: g.end()].replace(" ", "")) >= 12)
+
+
 def pseudonymise(text: str, key: bytes) -> tuple[str, list[str]]:
-    """The text with its personal values replaced, and the kind of each in order."""
+    """The text with its personal values replaced, and the kind of each in order.
+
+    Card numbers and IBANs may have other numbers or words beside them that look like further
+    groups. If the longest reading fails its check, the shorter ones are tried.
+    """
     kinds: list[str] = []
     if not HINT.search(text):
         return text, kinds
 
-    def replaced(found: re.Match) -> str:
-        kind = next(k for k in PATTERNS if found[k] is not None)
-        new = REPLACE[kind](found[0], key)
-        if new is None:
-            return found[0]
-        kinds.append(kind)
-        return new
-
-    return PERSONAL.sub(replaced, text), kinds
+    out, done, at, failed = [], 0, 0, 0
+    while found := PERSONAL.search(text, at):
+        kind, value, first = next(k for k in PATTERNS if found[k] is not None), found[0], found.start()
+        readings = [(0, len(value))]
+        if kind == "card":
+            readings = _card_readings(value, first >= failed)
+        elif kind == "iban":
+            readings = _iban_readings(value)
+        for start, end in readings:
+            new = REPLACE[kind](value[start:end], key)
+            if new is not None:
+                kinds.append(kind)
+                out += [text[done : first + start], new]
+                done = at = first + end
+                break
+        else:
+            # Another value may begin at the next group.
+            at, failed = first + len(value.split(" ")[0]), max(failed, found.end())
+    return "".join(out) + text[done:], kinds
 
 
 def pseudonymised_texts(documents: DataFrame, key: bytes) -> DataFrame:
