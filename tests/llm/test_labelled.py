@@ -84,6 +84,12 @@ def test_values_after_a_failed_number_are_found():
     assert len(pseudonyms.pseudonymise(numbers, KEY)[1]) <= 1
 
 
+def test_secrets_of_letters_only():
+    # A password made up for this test.
+    new, kinds = pseudonyms.pseudonymise("password = correct-horse-battery-staple", KEY)
+    assert kinds == ["secret"] and "correct" not in new
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 10, 97, 1000):
         assert sorted(pseudonyms.permute(n, size, KEY, "t") for n in range(size)) == list(range(size))

@@ -38,7 +38,7 @@ PATTERNS = {
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)",
 }
 PERSONAL = re.compile("|".join(f"(?P<{kind}>{re.sub(r'\\([12])', lambda m: f'(?P=mark{m[1]})', pattern.replace('([-/])', '(?P<mark1>[-/])').replace('([-/.])', '(?P<mark2>[-/.])'))})" for kind, pattern in PATTERNS.items()))
-HINT = re.compile(r"[0-9@]")
+HINT = re.compile(r"[0-9@=:]")
 #: Characters of an IBAN in each country.
 IBAN_LENGTHS = {
     country: length
