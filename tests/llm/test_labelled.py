@@ -47,6 +47,15 @@ def test_mix_meets_its_targets(documents):
     assert alone.count() == 0
 
 
+def test_domains_miss_their_targets_by_a_ten_thousandth_at_most(documents):
+    labels = documents.where("doc_id % 2 = 0").select("doc_id", F.col("lang").alias("domain"))
+    for least_rate, english in ((1.0, 0.4), (0.0, 0.9), (0.5, 0.65)):
+        mix, measured = mixing.fit_mix(documents, labels, {"en": english, "fr": 1 - english}, least_rate)
+        rows = measured.select("measured.*", mixing.document_rate(mix, F.col("measured.shares")).alias("rate")).collect()
+        totals = sum(r.tokens * r.rate * np.array(r.shares) for r in rows)
+        assert abs(totals[0] / totals.sum() - english) < 1.1e-4
+
+
 def test_pseudonyms_keep_formats_and_link_values():
     # Made-up personal data: numbers in reserved ranges or with valid check digits, and decoys.
     text = "card 4111 1111 1111 1111, born 1980-02-29, ann.lee@mail.example.com, 10.1.2.3, +1 (555) 010-1234, DE89370400440532013000"

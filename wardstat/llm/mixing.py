@@ -28,7 +28,7 @@ WIDTHS = (5,)
 #: Labelled documents of each domain that the classifier is fitted on at most.
 SAMPLE = 1000
 #: Steps at most, and the part of all tokens by which a domain may miss its target.
-STEPS, TOLERANCE = 60, 1e-3
+STEPS, TOLERANCE = 60, 1e-4
 #: Lengths tried for each step. Documents held at the least rate don't follow, so the others may have far to go.
 LENGTHS = (1, 4, 16, 64)
 
@@ -144,8 +144,8 @@ def fit_mix(documents: DataFrame, labels: DataFrame, weights: dict[str, float],
     now = totals(*(tokens * s for s in share))
     if now.sum() == 0 or len(names) == 1:
         return mix, measured
-    target = np.array([weights[n] for n in names]) / sum(weights[n] for n in names)
-    target = target * (max(now / target) if least_rate >= 1 else now.sum())
+    part = np.array([weights[n] for n in names]) / sum(weights[n] for n in names)
+    target = part * (max(now / part) if least_rate >= 1 else now.sum())
     # Steps are measured against how much all documents together move each domain.
     reach = totals(*(tokens * a * b for a in share for b in share)).reshape(len(names), -1)
     reach += np.eye(len(names)) * 1e-9 * np.trace(reach)
@@ -162,6 +162,9 @@ def fit_mix(documents: DataFrame, labels: DataFrame, weights: dict[str, float],
         best = np.argmin([miss @ np.linalg.solve(reach, miss) for miss in after - target])
         mix.steps.append(steps[best])
         now = after[best]
+        if least_rate >= 1:
+            # Reading some documents more often adds to every domain they have a share in, and nothing can be taken back.
+            target = part * max(now / part)
     return mix, measured
 
 
