@@ -59,6 +59,18 @@ def test_chunked_encoding_equals_the_whole_text(documents, nothing):
     assert chunk_reuse.encode_documents(nothing, path).count() == 0
 
 
+def test_short_shared_passages_have_chunks_of_their_own():
+    # Made-up words: each passage of some 300 bytes stands in two texts that differ otherwise.
+    rng = np.random.default_rng(7)
+    words = lambda count: " ".join("".join(w) for w in rng.choice(list("abcdefghij"), (count, 5))).encode()
+    met = 0
+    for _ in range(50):
+        passage = words(50)
+        a, b = (set(chunk_reuse.cut_chunks(words(100) + passage + words(100))) for _ in range(2))
+        met += bool(a & b)
+    assert met >= 40
+
+
 def test_joins_are_repaired_wherever_a_text_is_cut():
     coder = chunk_reuse.ChunkEncoder(pieces.tokenizer_path("byte_bpe_50k.json"))
     text = "The quick  brown\n\n fox's tail, 12345 jumped<|endoftext|> over\tit   all!!!  "

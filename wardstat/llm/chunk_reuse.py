@@ -18,13 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.llm.pieces import WHITE, PieceEncoder, piece_encoder, tokenizer_path
-from wardstat.llm.seen_twice import seen_twice_filter, suspected
+from wardstat.llm.seen_twice import FILTER_BITS, seen_twice_filter, suspected
 from wardstat.llm.tables import read_table
 from wardstat.llm.windows import byte_windows
 from wardstat.session import checkpoint_root
 
 #: A cut falls on one byte in 2^CUT_BITS on average, and at least LEAST_CHUNK bytes after the last.
-CUT_BITS, LEAST_CHUNK = 11, 512
+#: So most chunks are shorter than the lines and paragraphs that documents share.
+CUT_BITS, LEAST_CHUNK = 6, 32
+#: Bits of the largest filter for shared chunks (128 MB).
+MOST_BITS = 1 << 30
 TEXTS = 500
 
 
@@ -40,6 +43,12 @@ def cut_chunks(data: bytes) -> list[bytes]:
     return [data[i:j] for i, j in zip([0, *ends], [*ends, len(data)]) if i < j]
 
 
+def chunk_filter_bits(size: int) -> int:
+    """Bits of a filter for the chunks of `size` bytes of text: 4 or more a chunk, up to `MOST_BITS`."""
+    chunks = size // (LEAST_CHUNK + (1 << CUT_BITS))
+    return max(FILTER_BITS, min(MOST_BITS, 1 << (4 * chunks).bit_length()))
+
+
 def chunk_hashes(chunks: list[bytes]) -> np.ndarray:
     """The 64-bit hash of each chunk."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, chunks), np.uint64, len(chunks))
@@ -126,7 +135,8 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     checkpoint_root(spark)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     distinct = lambda batch: (np.unique(chunk_hashes(cut_chunks(t.as_py().encode()))) for t in batch.column("text"))
-    seen = spark.sparkContext.broadcast(seen_twice_filter(texts.select("text"), distinct))
+    bits = chunk_filter_bits(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    seen = spark.sparkContext.broadcast(seen_twice_filter(texts.select("text"), distinct, bits))
 
     def results(coder: ChunkEncoder, keys: pa.Array, ids: list[np.ndarray], name: str) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
@@ -144,8 +154,9 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
                 yield results(coder, some.column("doc_id"), coder.encode(some.column("text").to_pylist()), "doc_id")
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = chunk_encoder(tokenizer)
         for batch in batches:
-            rows = []
+            rows, runs = [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 data = text.as_py().encode()
                 chunks = cut_chunks(data)
@@ -153,22 +164,22 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
                 if not any(shared):
                     continue
                 key = xxhash.xxh3_128_digest(data)
-                rows.append((doc_id, key, None, None, None))
+                rows.append((doc_id, key, None, None, None, None))
                 run: list[bytes] = []
-                # Neighbouring chunks of this document alone stay together as one.
+                # Neighbouring chunks of this document alone stay together as one and are encoded here.
                 for n, (chunk, is_shared) in enumerate(zip([*chunks, b""], [*shared, True])):
                     if is_shared and run:
-                        rows.append((None, key, n - 1, xxhash.xxh3_128_digest(b"".join(run)), b"".join(run)))
+                        runs.append((key, n - 1, b"".join(run).decode()))
                         run = []
                     if is_shared and chunk:
-                        rows.append((None, key, n, xxhash.xxh3_128_digest(chunk), chunk))
+                        rows.append((None, key, n, xxhash.xxh3_128_digest(chunk), chunk.decode(), None))
                     elif chunk:
                         run.append(chunk)
-            columns = zip(*rows) if rows else [()] * 5
-            kinds = (pa.int64(), pa.binary(), pa.int32(), pa.binary(), pa.string())
+            rows += [(None, key, n, None, None, i.tobytes()) for (key, n, _), i in zip(runs, coder.encode([t for *_, t in runs]))]
+            columns = zip(*rows) if rows else [()] * 6
+            kinds = (pa.int64(), pa.binary(), pa.int32(), pa.binary(), pa.string(), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([v.decode() if v and k == pa.string() else v for v in c], k) for c, k in zip(columns, kinds)],
-                ["doc_id", "text_key", "place", "chunk_key", "chunk"],
+                [pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "text_key", "place", "chunk_key", "chunk", "part"]
             )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,12 +206,15 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
                 ids.append(np.concatenate(done))
             yield results(coder, batch.column("text_key"), ids, "text_key")
 
-    schema = "doc_id long, text_key binary, place int, chunk_key binary, chunk string"
+    schema = "doc_id long, text_key binary, place int, chunk_key binary, chunk string, part binary"
     shared = texts.mapInArrow(parts, schema).checkpoint()
-    pieces = shared.where("place IS NOT NULL")
+    pieces = shared.where("chunk_key IS NOT NULL")
+    # Copies of a text share all their chunks, so a run of its own belongs to one row.
+    runs = shared.where("part IS NOT NULL").select("text_key", "place", "part")
     encoded = pieces.groupBy("chunk_key").agg(F.first("chunk").alias("chunk")).mapInArrow(encode, "chunk_key binary, part binary")
     places = pieces.select("text_key", "place", "chunk_key").distinct()
-    together = places.join(encoded, "chunk_key").groupBy("text_key").agg(F.collect_list(F.struct("place", "part")).alias("parts"))
+    placed = places.join(encoded, "chunk_key").select("text_key", "place", "part").union(runs)
+    together = placed.groupBy("text_key").agg(F.collect_list(F.struct("place", "part")).alias("parts"))
     whole = together.mapInArrow(assemble, "text_key binary, ids binary, decoded string")
     joined = shared.where("place IS NULL").select("doc_id", "text_key").join(whole, "text_key").drop("text_key")
     return texts.mapInArrow(alone, "doc_id long, ids binary, decoded string").union(joined)
