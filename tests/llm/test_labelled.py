@@ -107,3 +107,17 @@ def test_permutation_is_one_to_one():
 def test_pseudonyms_of_a_table(documents):
     rows = pseudonyms.pseudonymised_texts(documents, KEY).collect()
     assert {r.doc_id: r.text for r in rows} == {r.doc_id: r.text for r in documents.collect()}
+
+
+def test_long_secrets_leave_nothing_unchanged():
+    # Made-up secrets of letters and digits, and of hexadecimal digits.
+    rng, key = np.random.default_rng(8), b"k" * 32
+    for letters in ("0123456789abcdef", "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"):
+        for length in (16, 60, 128, 129, 400, 1000, 8000, 100_000):
+            secret = "".join(rng.choice(list(letters), length))
+            new = pseudonyms._secret(f"= {secret}", key)[2:]
+            same = "".join("x" if a == b else " " for a, b in zip(secret, new)).split()
+            assert len(new) == length and max(map(len, same), default=0) <= 8
+            assert new == pseudonyms._secret(f"= {secret}", key)[2:]
+    changed = [pseudonyms._secret(f"={'a' * n}b{'a' * (300 - n)}", key) for n in range(300)]
+    assert len(set(changed)) == 300

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from wardstat.llm.tables import read_table
 
 ROUNDS = 8
+#: Longer texts are permuted by character, not as one number: half of one would outgrow the keyed hash.
+LONG = 128
 #: The session setting that holds the key.
 KEY_SETTING = "spark.wardstat.pseudonymKey"
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
@@ -73,9 +75,27 @@ def permute(value: int, size: int, key: bytes, format_name: str) -> int:
             return value
 
 
+def permute_long(text: str, classes: list[str | None], key: bytes, format_name: str) -> str:
+    """`text` permuted character by character within `classes`, in time that grows with its length.
+
+    Each half in turn is moved on by a stream of numbers that follows from the other half, so every
+    character depends on all others.
+    """
+    middle = len(text) // 2
+    halves = [[(c.index(x) if c else x, c) for x, c in zip(text[a:b], classes[a:b])] for a, b in ((0, middle), (middle, len(text)))]
+    for n in range(ROUNDS):
+        moved, other = halves[n % 2], halves[1 - n % 2]
+        seed = hashlib.blake2b("|".join([format_name, str(n), *(str(x) for x, _ in other)]).encode(), key=key).digest()
+        stream = memoryview(hashlib.shake_256(seed).digest(4 * len(moved))).cast("I")
+        halves[n % 2] = [((x + s) % len(c), c) if c else (x, c) for (x, c), s in zip(moved, stream)]
+    return "".join(c[x] if c else x for half in halves for x, c in half)
+
+
 def permute_text(text: str, key: bytes, format_name: str) -> str:
     """`text` with its ASCII digits and letters permuted together, each within its own class."""
     classes = [next((c for c in (string.digits, string.ascii_lowercase, string.ascii_uppercase) if x in c), None) for x in text]
+    if len(text) > LONG:
+        return permute_long(text, classes, key, format_name)
     number = 0
     for x, c in zip(text, classes):
         number = number if c is None else number * len(c) + c.index(x)
@@ -170,6 +190,8 @@ def _secret(value: str, key: bytes) -> str:
     start = re.match(r"\s?[=:]\s?[\"']?", value).end()
     body = value[start:]
     if re.fullmatch("[0-9a-f]+", body):
+        if len(body) > LONG:
+            return value[:start] + permute_long(body, ["0123456789abcdef"] * len(body), key, "hex")
         return value[:start] + f"{permute(int(body, 16), 16 ** len(body), key, 'hex'):0{len(body)}x}"
     return value[:start] + permute_text(body, key, "secret")
 
