@@ -1,7 +1,6 @@
 """Lasting warehouses: what a release changes, what it keeps, and where it goes on."""
 
 import datetime as dt
-import os
 from decimal import Decimal
 
 from builders import T1, T2, T3, landing, lookup, row
@@ -10,9 +9,10 @@ from wardstat.plans.diagnostics import repaired_ids
 from wardstat.plans.history import restated_values
 from wardstat.plans.loading import load_new_files, read_load_entries
 from wardstat.plans.refresh import daily_refresh
-from wardstat.plans.releases import release, scorecard_changes
+from wardstat.plans.releases import gated_release, release, scorecard_changes
 from wardstat.sources.drop_files import older_half
 from wardstat.sources.tables import DROP_LISTING_SCHEMA, LOAD_LOG_SCHEMA
+from wardstat.sources.versions import changes, read_stored
 from wardstat.spec import LANDING_COLUMNS, TEXT_COLUMNS
 
 
@@ -41,7 +41,7 @@ def test_releases_report_what_changed(spark, scratch):
     assert run(3, files) == {
         "geography_dimension": (1, 2, 0, 0), "hospital_history_scd2": (1, 3, 1, 0), "survey_results_fact": (1, 3, 1, 0)}
     assert {v[0] + v[2] + v[3] for v in run(4, files).values()} == {0}
-    assert sorted(os.listdir(f"{scratch}/warehouse/marts")) == [
+    assert sorted(changes(spark, f"{scratch}/warehouse/marts")[-1].tables) == [
         "geography_dimension", "hospital_history_scd2", "survey_results_fact"]
 
 
@@ -102,3 +102,19 @@ def test_restated_values(spark):
     rows = [row(star_rating=v, _loaded_at=t) for t, v in steps] + [row(facility_id="2", _loaded_at=t) for t in (T1, T2)]
     assert [tuple(r) for r in restated_values(landing(spark, rows)).collect()] == [
         ("010001", "H_STAR_RATING", dt.date(2023, 1, 1), 2, Decimal(3), Decimal(3), T3)]
+
+
+def test_a_release_that_breaks_a_check_is_held_back(spark, scratch):
+    log = spark.createDataFrame([], LOAD_LOG_SCHEMA)
+    stored = landing(spark, [row(), row(facility_id="010002")])
+    run = lambda *files: gated_release(drop(spark, *files), log, stored, lookup(spark), scratch).collect()
+    fact = lambda: {r.facility_id: r.overall_star_rating for r in read_stored(spark, f"{scratch}/marts", "survey_results_fact").collect()}
+
+    good = run(("a.csv", T2, [row(star_rating="4")]))
+    assert len(good) == 13 and all(r.released and not r.breaks for r in good)
+    assert fact() == {"010001": 4, "010002": 3}
+    bad = run(("b.csv", T3, [row(star_rating="9"), row(facility_id="010003")]))
+    assert [(r.check, r.published_failures, r.candidate_failures) for r in bad if r.breaks] == [("star_range", 0, 1)]
+    assert {(r.released, r.rows_after) for r in bad if r.model == "survey_results_fact"} == {(False, 2)}
+    assert fact() == {"010001": 4, "010002": 3}
+    assert read_stored(spark, f"{scratch}/checks", "gate_reports").count() == 26

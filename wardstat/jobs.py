@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wardstat.plans import (
     analytics,
     checks,
+    compaction,
     diagnostics,
     history,
     incremental,
     learning,
     loading,
+    maintained,
     marts,
     refresh,
     releases,
@@ -30,6 +32,7 @@ from wardstat.session import settled, work_folder
 from wardstat.sources import drop_files, tables
 from wardstat.sources.sinks import materialize_table, materialize_view
 from wardstat.sources.tables import read_landing, seed_load, table_path
+from wardstat.sources.versions import is_stored, read_stored
 from wardstat.streaming import alerts, ingest, maintain, monitor
 from wardstat.streaming import sources as stream_sources
 
@@ -318,6 +321,30 @@ def warehouse_release_runs(spark: SparkSession, data_dir: str, output: str | Non
     return reduce(DataFrame.unionByName, runs)
 
 
+def gated_mart_release(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Release marts that include the new drop files, unless they break a check; the assertions behind that."""
+    return releases.gated_release(
+        tables.read_drop_listing(spark, data_dir), tables.read_load_log(spark, data_dir),
+        landing_table(spark, data_dir), lookup_table(spark, data_dir), output or work_folder(spark, "gated_release"),
+    )
+
+
+def hospital_comparison_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every published value beside its state's, region's and national mean, from the stored scorecards.
+
+    With an `output` folder, scorecards that a refresh stored there are read as they are.
+    """
+    root = _place(spark, "warehouse", output)
+    if not is_stored(spark, f"{root}/marts", "survey_results_fact"):
+        materialize_table(_fact(spark, data_dir), root, "survey_results_fact", "marts")
+    return analytics.hospital_comparison(read_stored(spark, f"{root}/marts", "survey_results_fact"))
+
+
+def landing_log_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The landing rows that the models still need, written as a table of their own; the others are archived."""
+    return compaction.compact_landing(landing_table(spark, data_dir), _place(spark, "compacted_landing", output))
+
+
 def landing_id_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The landing log with damaged facility and measure ids restored, written as a table of its own."""
     return diagnostics.write_repaired(landing_table(spark, data_dir), _place(spark, "repaired_landing", output))
@@ -406,12 +433,19 @@ CUTOFF = "2025-01-01 00:00:00"
 
 
 def scd2_incremental_merge(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    """Store the history of rows before `cutoff`, merge the later rows into it, return it."""
-    path = work_folder(spark, "hospital_history")
-    old, new = incremental.split_at(landing_table(spark, data_dir), cutoff)
-    incremental.write_history(old, path)
-    incremental.merge_history(new, path)
-    return incremental.read_history(spark, path)
+    """Store the history of rows before `cutoff`, add the later rows to it, return it."""
+    root = work_folder(spark, "hospital_history")
+    for rows in incremental.split_at(landing_table(spark, data_dir), cutoff):
+        maintained.add_to_history(rows, root)
+    return maintained.current_history(spark, root)
+
+
+def scorecard_incremental_refresh(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Build the scorecards of rows before `cutoff`, then only those that later rows touch; return all."""
+    root = work_folder(spark, "maintained_warehouse")
+    for rows in incremental.split_at(landing_table(spark, data_dir), cutoff):
+        maintained.take_in_load(rows, lookup_table(spark, data_dir), root)
+    return maintained.current_scorecards(spark, root)
 
 
 def responses_incremental_upsert(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:

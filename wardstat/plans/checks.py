@@ -65,13 +65,13 @@ def _unique_failures(df: DataFrame, model: str, col: str) -> DataFrame:
 
 
 def data_quality_report(models: dict[str, DataFrame]) -> DataFrame:
-    """All 23 assertions: model, check, column, failures and whether it passed.
+    """All 23 assertions (those of the given models): model, check, column, failures and whether it passed.
 
     Row-level checks of a model share one aggregate pass; each uniqueness check is one
     grouped pass with map-side partial counts.
     """
     parts: list[DataFrame] = []
-    for model, cols in NOT_NULL_CHECKS.items():
+    for model, cols in ((m, c) for m, c in NOT_NULL_CHECKS.items() if m in models):
         df = models[model]
         checks: list[tuple[str, str | None, Column]] = [("not_null", c, _count_if(F.col(c).isNull())) for c in cols]
         if model == "staging_measures":
@@ -86,7 +86,7 @@ def data_quality_report(models: dict[str, DataFrame]) -> DataFrame:
                 ("min_rows", None, F.when(F.count(F.lit(1)) < MIN_FACT_ROWS, F.lit(1)).otherwise(F.lit(0)))
             )
         parts.append(_row_checks(df, model, checks))
-    for model, col in UNIQUE_CHECKS:
+    for model, col in ((m, c) for m, c in UNIQUE_CHECKS if m in models):
         parts.append(_unique_failures(models[model], model, col))
     report = reduce(lambda a, b: a.unionByName(b), parts)
     return report.withColumn("passed", F.col("failures") == 0)

@@ -27,6 +27,7 @@ MODELS = [
 
 # Jobs that keep a model current some other way return exactly what the model's statement does.
 SAME_RESULT = {
+    "scorecard_incremental_refresh": "survey_results_fact",
     "scd2_incremental_merge": "hospital_history_scd2",
     "streaming_hospital_history": "hospital_history_scd2",
     "responses_incremental_upsert": "staging_survey_responses",

@@ -12,7 +12,8 @@ from wardstat.plans import marts, staging
 from wardstat.plans.checks import data_quality_report
 from wardstat.plans.loading import LoadRun, load_new_files, read_appended_landing
 from wardstat.session import settled
-from wardstat.sources.sinks import materialize_table, materialize_view
+from wardstat.sources.sinks import layer_root, materialize_view
+from wardstat.sources.versions import Change, replace_table
 
 MODEL_ORDER = [
     "staging_hospitals",
@@ -44,39 +45,39 @@ def refresh_warehouse(landing: DataFrame, lookup: DataFrame, root: str) -> Wareh
 
     The three staging models are published as views (recomputed on each read); the
     three marts are written under `root` in the `marts` layer by full replacement, so
-    nothing of an earlier refresh survives. Geography is written before the fact, which
-    reads it back from storage.
+    nothing of an earlier refresh survives. Readers find the earlier marts until all three are
+    written, then the new ones together. The log is ranked once for each model: the marts, row counts
+    and checks read what that gave.
     """
-    published = materialize_view(staging.staging_hospitals(landing), "staging_hospitals")
-    # Geography and the fact both read the latest hospitals. They are kept apart from the view,
-    # which later reads compute anew.
-    hospitals = settled(published)
-    measures = materialize_view(staging.staging_measures(landing), "staging_measures")
-    responses = materialize_view(staging.staging_survey_responses(landing), "staging_survey_responses")
-    geography = materialize_table(marts.geography_dimension(hospitals, lookup), root, "geography_dimension", "marts")
-    history = materialize_table(marts.hospital_history_scd2(landing), root, "hospital_history_scd2", "marts")
-    fact = materialize_table(
-        marts.survey_results_fact(responses, hospitals, geography), root, "survey_results_fact", "marts"
-    )
-    return Warehouse(
-        {
-            "staging_hospitals": published,
-            "staging_measures": measures,
-            "staging_survey_responses": responses,
-            "geography_dimension": geography,
-            "hospital_history_scd2": history,
-            "survey_results_fact": fact,
-        }
-    )
+    views = {
+        "staging_hospitals": staging.staging_hospitals(landing),
+        "staging_measures": staging.staging_measures(landing),
+        "staging_survey_responses": staging.staging_survey_responses(landing),
+    }
+    staged = {name: settled(materialize_view(df, name)) for name, df in views.items()}
+    change = Change(landing.sparkSession, layer_root(root, "marts"))
+    stored = write_marts(change, landing, lookup, staged["staging_hospitals"], staged["staging_survey_responses"])
+    change.publish()
+    return Warehouse(staged | stored)
+
+
+def write_marts(change: Change, landing: DataFrame, lookup: DataFrame, hospitals: DataFrame, responses: DataFrame) -> dict[str, DataFrame]:
+    """Write the three marts as part of `change` and read them back. Geography comes first, as the fact reads it."""
+    geography = change.write("geography_dimension", marts.geography_dimension(hospitals, lookup))
+    return {
+        "geography_dimension": geography,
+        "hospital_history_scd2": change.write("hospital_history_scd2", marts.hospital_history_scd2(landing)),
+        "survey_results_fact": change.write("survey_results_fact", marts.survey_results_fact(responses, hospitals, geography)),
+    }
 
 
 def compute_models(landing: DataFrame, lookup: DataFrame) -> dict[str, DataFrame]:
     """The six models, without publishing anything.
 
-    The latest hospitals (one small row per facility) feed three models and are computed once.
+    The latest hospitals and responses feed further models and are ranked once.
     """
     hospitals = settled(staging.staging_hospitals(landing))
-    responses = staging.staging_survey_responses(landing)
+    responses = settled(staging.staging_survey_responses(landing))
     geography = marts.geography_dimension(hospitals, lookup)
     return {
         "staging_hospitals": hospitals,
@@ -95,9 +96,8 @@ def compute_fact(landing: DataFrame, lookup: DataFrame) -> DataFrame:
     return marts.survey_results_fact(staging.staging_survey_responses(landing), hospitals, geography)
 
 
-def refresh_summary(warehouse: Warehouse) -> DataFrame:
-    """Rows per model and the number of its failed assertions."""
-    report = data_quality_report(warehouse.models)
+def refresh_summary(warehouse: Warehouse, report: DataFrame) -> DataFrame:
+    """Rows per model and the number of its failed assertions, of which `report` keeps the full list."""
     failed = report.groupBy("model").agg(F.count(F.when(~F.col("passed"), F.lit(1))).cast("int").alias("failed_checks"))
     return warehouse.row_counts().join(failed, "model", "left").select(
         "model", "row_count", F.coalesce(F.col("failed_checks"), F.lit(0)).cast("int").alias("failed_checks")
@@ -118,5 +118,10 @@ def take_in(files: DataFrame, load_log: DataFrame, landing: DataFrame, lookup: D
 
 
 def daily_refresh(files: DataFrame, load_log: DataFrame, landing: DataFrame, lookup: DataFrame, root: str) -> DataFrame:
-    """End to end: take in new drop files, run the assertions, summarise each model."""
-    return refresh_summary(take_in(files, load_log, landing, lookup, root)[1])
+    """End to end: take in new drop files, run the assertions, summarise each model.
+
+    The assertion report of the latest run stays as table `quality_report` in `root/checks`.
+    """
+    warehouse = take_in(files, load_log, landing, lookup, root)[1]
+    report = replace_table(data_quality_report(warehouse.models), f"{root}/checks", "quality_report")
+    return refresh_summary(warehouse, report)
