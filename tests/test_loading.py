@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import io
+from collections import defaultdict
 
 import duckdb
 import pytest
@@ -37,7 +38,10 @@ def _python_records(content):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_parsing_matches_python_csv_reader(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
-    got = {r.file_name: [tuple(x) for x in r.records] for r in parse_drop_files(read_drop_listing(spark, data_dir)).collect()}
+    got = defaultdict(list)
+    for r in parse_drop_files(read_drop_listing(spark, data_dir)).orderBy("record_number").collect():
+        got[r.file_name].append(tuple(r.record))
+        assert r.record_number == len(got[r.file_name])
     rows = duckdb.sql(f"SELECT file_name, content FROM '{data_dir}/survey_files.parquet'").fetchall()
     assert rows
     for name, content in rows:
@@ -57,7 +61,7 @@ def test_quoting_ragged_rows_and_null_tokens(spark):
     ]
     content = "\r\n".join(lines) + "\r\n"
     files = spark.createDataFrame([("a.csv", dt.datetime(2026, 1, 20), content)], DROP_LISTING_SCHEMA)
-    recs = parse_drop_files(files).first().records
+    recs = [r.record for r in parse_drop_files(files).orderBy("record_number").collect()]
     assert len(recs) == 5
     assert recs[0].facility_id == "010001"
     assert recs[0].facility_name == name_with_quote and recs[0].address == "12 Elm\r\nSuite 4"
@@ -163,3 +167,14 @@ def test_quarantine_lists_every_wide_field(spark, data_root, scratch):
                     want[(name, i, c)] = (len(v), v)
     assert got == want and want
     assert {r.file_name for r in spark.read.parquet(f"{scratch}/files").collect()} == {k[0] for k in want}
+
+
+def test_a_long_file_loads_as_rows(spark, scratch):
+    # A made-up file as long as a full load, and one that holds only its header.
+    many = 325_856
+    t = dt.datetime(2026, 1, 20)
+    content = HEADER + "\n" + (_csv_line(_fields()) + "\n") * many
+    prepare_load_targets(spark, f"{scratch}/landing", f"{scratch}/log")
+    run = load_drop_files(_files(spark, ("long.csv", t, content), ("none.csv", t, HEADER)), _empty_log(spark), f"{scratch}/landing", f"{scratch}/log")
+    assert {(r.file_name, r.outcome, r.rows_loaded) for r in run.outcomes.collect()} == {("long.csv", "LOADED", many), ("none.csv", "LOADED", 0)}
+    assert run.appended.count() == many

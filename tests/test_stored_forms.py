@@ -37,7 +37,7 @@ def test_quotes_inside_plain_text_do_not_split_records(spark):
     lines = ['id,name,address', '1,Alpha,5" pipe road', '2,"Beta, ""B""\nClinic",x', '3,say "hi",y"', '', '4', '5,"",""']
     text = "\r\n".join(lines)
     files = spark.createDataFrame([("f.csv", text)], "file_name string, content string").withColumn("staged_at", F.lit(T1).cast("timestamp_ntz"))
-    records = parse_drop_files(files).first().records
+    records = [r.record for r in parse_drop_files(files).orderBy("record_number").collect()]
     want = [r for r in csv.reader(io.StringIO(text, newline="")) if r][1:]
     assert [[r[c] for c in TEXT_COLUMNS[:3]] for r in records] == [[v or None for v in w] + [None] * (3 - len(w)) for w in want]
     assert RECORD_PATTERN
