@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm.pieces import WHITE, PieceEncoder, piece_encoder, tokenizer_path
+from wardstat.llm.pieces import WHITE, PieceEncoder, tokenizer_path
 from wardstat.llm.seen_twice import FILTER_BITS, seen_twice_filter, suspected
 from wardstat.llm.tables import read_table
 from wardstat.llm.windows import byte_windows
@@ -29,6 +29,8 @@ CUT_BITS, LEAST_CHUNK = 6, 32
 #: Bits of the largest filter for shared chunks (128 MB).
 MOST_BITS = 1 << 30
 TEXTS = 500
+#: Pieces that a worker remembers beside its chunks.
+REMEMBERED = 200_000
 
 
 def cut_chunks(data: bytes) -> list[bytes]:
@@ -72,7 +74,7 @@ class ChunkEncoder:
     """Encodes texts and chunks, joins the ids of neighbouring chunks, and decodes ids."""
 
     def __init__(self, path: str):
-        self.pieces = piece_encoder(path)
+        self.pieces = PieceEncoder(path, REMEMBERED)
         self.bytes = token_bytes(self.pieces)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -138,10 +140,10 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     bits = chunk_filter_bits(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     seen = spark.sparkContext.broadcast(seen_twice_filter(texts.select("text"), distinct, bits))
 
-    def results(coder: ChunkEncoder, keys: pa.Array, ids: list[np.ndarray], name: str) -> pa.RecordBatch:
+    def results(coder: ChunkEncoder, doc_ids: pa.Array, ids: list[np.ndarray]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [keys, pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary()), pa.array(map(coder.decode, ids), pa.string())],
-            [name, "ids", "decoded"],
+            [doc_ids, pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary()), pa.array(map(coder.decode, ids), pa.string())],
+            ["doc_id", "ids", "decoded"],
         )
 
     def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,11 +153,12 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
                 some = batch.slice(at, TEXTS)
                 own = [not suspected(chunk_hashes(cut_chunks(t.as_py().encode())), seen.value).any() for t in some.column("text")]
                 some = some.filter(pa.array(own, pa.bool_()))
-                yield results(coder, some.column("doc_id"), coder.encode(some.column("text").to_pylist()), "doc_id")
+                yield results(coder, some.column("doc_id"), coder.encode(some.column("text").to_pylist()))
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = chunk_encoder(tokenizer)
-        for batch in batches:
+        sent: set[bytes] = set()
+        for batch in (some.slice(at, TEXTS) for some in batches for at in range(0, some.num_rows, TEXTS)):
             rows, runs = [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 data = text.as_py().encode()
@@ -172,10 +175,15 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
                         runs.append((key, n - 1, b"".join(run).decode()))
                         run = []
                     if is_shared and chunk:
-                        rows.append((None, key, n, xxhash.xxh3_128_digest(chunk), chunk.decode(), None))
+                        # The chunk itself goes along once a task, or a little more often where a task has very many.
+                        chunk_key = xxhash.xxh3_128_digest(chunk)
+                        rows.append((None, key, n, chunk_key, None if chunk_key in sent else chunk.decode(), None))
+                        sent.add(chunk_key)
                     elif chunk:
                         run.append(chunk)
             rows += [(None, key, n, None, None, i.tobytes()) for (key, n, _), i in zip(runs, coder.encode([t for *_, t in runs]))]
+            if len(sent) > REMEMBERED:
+                sent.clear()
             columns = zip(*rows) if rows else [()] * 6
             kinds = (pa.int64(), pa.binary(), pa.int32(), pa.binary(), pa.string(), pa.binary())
             yield pa.RecordBatch.from_arrays(
@@ -203,21 +211,28 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
                     starts = coder._starts(right[cut:])
                     keep = cut + starts[0] if starts else 0
                     done += [right[:keep], right[keep:]] if keep else [right]
-                ids.append(np.concatenate(done))
-            yield results(coder, batch.column("text_key"), ids, "text_key")
+                ids.append(np.concatenate(done).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("text_key"), pa.array(ids, pa.binary())], ["text_key", "ids"])
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = chunk_encoder(tokenizer)
+        for batch in (some.slice(at, TEXTS) for some in batches for at in range(0, some.num_rows, TEXTS)):
+            yield results(coder, batch.column("doc_id"), [np.frombuffer(i, coder.pieces.dtype) for i in batch.column("ids").to_pylist()])
 
     schema = "doc_id long, text_key binary, place int, chunk_key binary, chunk string, part binary"
     shared = texts.mapInArrow(parts, schema).checkpoint()
     pieces = shared.where("chunk_key IS NOT NULL")
     # Copies of a text share all their chunks, so a run of its own belongs to one row.
     runs = shared.where("part IS NOT NULL").select("text_key", "place", "part")
-    encoded = pieces.groupBy("chunk_key").agg(F.first("chunk").alias("chunk")).mapInArrow(encode, "chunk_key binary, part binary")
+    encoded = pieces.groupBy("chunk_key").agg(F.first("chunk", ignorenulls=True).alias("chunk")).mapInArrow(encode, "chunk_key binary, part binary")
     places = pieces.select("text_key", "place", "chunk_key").distinct()
     placed = places.join(encoded, "chunk_key").select("text_key", "place", "part").union(runs)
     together = placed.groupBy("text_key").agg(F.collect_list(F.struct("place", "part")).alias("parts"))
-    whole = together.mapInArrow(assemble, "text_key binary, ids binary, decoded string")
-    joined = shared.where("place IS NULL").select("doc_id", "text_key").join(whole, "text_key").drop("text_key")
-    return texts.mapInArrow(alone, "doc_id long, ids binary, decoded string").union(joined)
+    whole = together.mapInArrow(assemble, "text_key binary, ids binary")
+    # Only the short ids are shuffled; texts are decoded once they have reached their rows.
+    joined = shared.where("place IS NULL").select("doc_id", "text_key").join(whole, "text_key").select("doc_id", "ids")
+    result = "doc_id long, ids binary, decoded string"
+    return texts.mapInArrow(alone, result).union(joined.mapInArrow(decode, result))
 
 
 def with_digests(encoded: DataFrame, *more: str) -> DataFrame:
