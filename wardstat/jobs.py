@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardstat.plans import (
     analytics,
+    catalog,
     checks,
     compaction,
     diagnostics,
@@ -107,12 +108,21 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.compute_fact(landing_table(spark, data_dir), lookup_table(spark, data_dir))
 
 
-def warehouse_full_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild all views and mart tables under a fresh warehouse folder; rows per model."""
-    wh = refresh.refresh_warehouse(
-        landing_table(spark, data_dir), lookup_table(spark, data_dir), _place(spark, "warehouse", output)
+def _published_models(spark: SparkSession, data_dir: str, output: str | None) -> refresh.Warehouse:
+    """All six models, rebuilt and published under their layer names."""
+    return catalog.refresh_catalog(
+        spark, table_path(data_dir, "survey_landing"), lookup_table(spark, data_dir), _place(spark, "warehouse", output)
     )
-    return wh.row_counts()
+
+
+def warehouse_full_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rebuild all views and mart tables and publish them as `staging.<name>` and `marts.<name>`; rows per model."""
+    return _published_models(spark, data_dir, output).row_counts()
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish every model by name for later sessions; type, rows, NULLs and distinct values of each column."""
+    return catalog.catalog_report(_published_models(spark, data_dir, output).models)
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
