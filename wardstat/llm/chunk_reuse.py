@@ -21,7 +21,7 @@ from wardstat.llm.pieces import WHITE, PieceEncoder, tokenizer_path
 from wardstat.llm.seen_twice import FILTER_BITS, seen_twice_filter, suspected
 from wardstat.llm.tables import read_table
 from wardstat.llm.windows import byte_windows
-from wardstat.session import checkpoint_root
+from wardstat.session import work_folder
 
 #: A cut falls on one byte in 2^CUT_BITS on average, and at least LEAST_CHUNK bytes after the last.
 #: So most chunks are shorter than the lines and paragraphs that documents share.
@@ -31,6 +31,22 @@ MOST_BITS = 1 << 30
 TEXTS = 500
 #: Pieces that a worker remembers beside its chunks.
 REMEMBERED = 200_000
+#: What a document is stored as: its own encoded runs, the places of shared chunks, and the text of chunks new to its task.
+#: Repeats of a text in one task hold only its key.
+OWNER = "struct<doc_id: bigint, own: array<struct<place: int, part: binary>>>"
+PARTS_DDL = """doc_id long, text_key binary, own array<struct<place: int, part: binary>>,
+    places array<struct<place: int, chunk_key: binary>>, new array<struct<chunk_key: binary, chunk: string>>"""
+PARTS = pa.schema([
+    ("doc_id", pa.int64()), ("text_key", pa.binary()),
+    ("own", pa.list_(pa.struct([("place", pa.int32()), ("part", pa.binary())]))),
+    ("places", pa.list_(pa.struct([("place", pa.int32()), ("chunk_key", pa.binary())]))),
+    ("new", pa.list_(pa.struct([("chunk_key", pa.binary()), ("chunk", pa.string())]))),
+])
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of `TEXTS` rows, which bounds what Python holds at a time."""
+    return (batch.slice(at, TEXTS) for batch in batches for at in range(0, batch.num_rows, TEXTS))
 
 
 def cut_chunks(data: bytes) -> list[bytes]:
@@ -134,7 +150,6 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     shuffled, and a text with many copies is put together once.
     """
     spark = documents.sparkSession
-    checkpoint_root(spark)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     distinct = lambda batch: (np.unique(chunk_hashes(cut_chunks(t.as_py().encode()))) for t in batch.column("text"))
     bits = chunk_filter_bits(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
@@ -148,17 +163,15 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = chunk_encoder(tokenizer)
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS):
-                some = batch.slice(at, TEXTS)
-                own = [not suspected(chunk_hashes(cut_chunks(t.as_py().encode())), seen.value).any() for t in some.column("text")]
-                some = some.filter(pa.array(own, pa.bool_()))
-                yield results(coder, some.column("doc_id"), coder.encode(some.column("text").to_pylist()))
+        for some in slices(batches):
+            own = [not suspected(chunk_hashes(cut_chunks(t.as_py().encode())), seen.value).any() for t in some.column("text")]
+            some = some.filter(pa.array(own, pa.bool_()))
+            yield results(coder, some.column("doc_id"), coder.encode(some.column("text").to_pylist()))
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = chunk_encoder(tokenizer)
         sent: set[bytes] = set()
-        for batch in (some.slice(at, TEXTS) for some in batches for at in range(0, some.num_rows, TEXTS)):
+        for batch in slices(batches):
             rows, runs = [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 data = text.as_py().encode()
@@ -167,28 +180,31 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
                 if not any(shared):
                     continue
                 key = xxhash.xxh3_128_digest(data)
-                rows.append((doc_id, key, None, None, None, None))
+                own, places, new = [], [], []
+                rows.append((doc_id, key, own, places, new))
+                if key in sent:
+                    continue
                 run: list[bytes] = []
                 # Neighbouring chunks of this document alone stay together as one and are encoded here.
                 for n, (chunk, is_shared) in enumerate(zip([*chunks, b""], [*shared, True])):
                     if is_shared and run:
-                        runs.append((key, n - 1, b"".join(run).decode()))
+                        own.append({"place": n - 1})
+                        runs.append((own[-1], b"".join(run).decode()))
                         run = []
                     if is_shared and chunk:
-                        # The chunk itself goes along once a task, or a little more often where a task has very many.
                         chunk_key = xxhash.xxh3_128_digest(chunk)
-                        rows.append((None, key, n, chunk_key, None if chunk_key in sent else chunk.decode(), None))
+                        places.append({"place": n, "chunk_key": chunk_key})
+                        if chunk_key not in sent:
+                            new.append({"chunk_key": chunk_key, "chunk": chunk.decode()})
                         sent.add(chunk_key)
                     elif chunk:
                         run.append(chunk)
-            rows += [(None, key, n, None, None, i.tobytes()) for (key, n, _), i in zip(runs, coder.encode([t for *_, t in runs]))]
+                sent.add(key)
+            for (part, _), ids in zip(runs, coder.encode([t for _, t in runs])):
+                part["part"] = ids.tobytes()
             if len(sent) > REMEMBERED:
                 sent.clear()
-            columns = zip(*rows) if rows else [()] * 6
-            kinds = (pa.int64(), pa.binary(), pa.int32(), pa.binary(), pa.string(), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "text_key", "place", "chunk_key", "chunk", "part"]
-            )
+            yield pa.RecordBatch.from_pylist([dict(zip(PARTS.names, row)) for row in rows], PARTS)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = chunk_encoder(tokenizer)
@@ -198,12 +214,13 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = chunk_encoder(tokenizer)
-        for batch in batches:
+        for batch in slices(batches):
             ids = []
-            for text in batch.column("parts").to_pylist():
-                each = [np.frombuffer(p["part"], coder.pieces.dtype) for p in sorted(text, key=lambda p: p["place"])]
+            for owner, shared in zip(batch.column("owner").to_pylist(), batch.column("shared").to_pylist()):
+                at = {p["place"]: p["part"] for p in [*(owner["own"] if owner else ()), *shared]}
                 done: list[np.ndarray] = []
-                for right in each:
+                for place in sorted(at):
+                    right = np.frombuffer(at[place], coder.pieces.dtype)
                     if done:
                         # Only the last ids before a join can change: leave the others as they are.
                         right = coder.join(done.pop(), right)
@@ -212,27 +229,41 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
                     keep = cut + starts[0] if starts else 0
                     done += [right[:keep], right[keep:]] if keep else [right]
                 ids.append(np.concatenate(done).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("text_key"), pa.array(ids, pa.binary())], ["text_key", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column("text_key"), batch.column("owner"), pa.array(ids, pa.binary())], ["text_key", "owner", "ids"])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = chunk_encoder(tokenizer)
-        for batch in (some.slice(at, TEXTS) for some in batches for at in range(0, some.num_rows, TEXTS)):
+        for batch in slices(batches):
             yield results(coder, batch.column("doc_id"), [np.frombuffer(i, coder.pieces.dtype) for i in batch.column("ids").to_pylist()])
 
-    schema = "doc_id long, text_key binary, place int, chunk_key binary, chunk string, part binary"
-    shared = texts.mapInArrow(parts, schema).checkpoint()
-    pieces = shared.where("chunk_key IS NOT NULL")
-    # Copies of a text share all their chunks, so a run of its own belongs to one row.
-    runs = shared.where("part IS NOT NULL").select("text_key", "place", "part")
-    encoded = pieces.groupBy("chunk_key").agg(F.first("chunk", ignorenulls=True).alias("chunk")).mapInArrow(encode, "chunk_key binary, part binary")
-    places = pieces.select("text_key", "place", "chunk_key").distinct()
-    placed = places.join(encoded, "chunk_key").select("text_key", "place", "part").union(runs)
-    together = placed.groupBy("text_key").agg(F.collect_list(F.struct("place", "part")).alias("parts"))
-    whole = together.mapInArrow(assemble, "text_key binary, ids binary")
-    # Only the short ids are shuffled; texts are decoded once they have reached their rows.
-    joined = shared.where("place IS NULL").select("doc_id", "text_key").join(whole, "text_key").select("doc_id", "ids")
+    def put_together(parts: DataFrame) -> DataFrame:
+        found = parts.groupBy("text_key").agg(
+            F.first("owner", ignorenulls=True).alias("owner"), F.collect_set(F.when(F.col("part").isNotNull(), F.struct("place", "part"))).alias("shared")
+        )
+        return found.mapInArrow(assemble, f"text_key binary, owner {OWNER}, ids binary")
+
+    folder = work_folder(spark, "chunks")
+    texts.mapInArrow(parts, PARTS_DDL).write.option("compression", "zstd").parquet(f"{folder}/documents")
+    stored = spark.read.schema(PARTS_DDL).parquet(f"{folder}/documents")
+    # Written too, as both kinds of text below read it.
+    chunks = stored.select(F.inline("new")).groupBy("chunk_key").agg(F.first("chunk").alias("chunk"))
+    ids_of_chunks = "chunk_key binary, part binary"
+    chunks.mapInArrow(encode, ids_of_chunks).write.parquet(f"{folder}/chunks")
+    encoded = spark.read.schema(ids_of_chunks).parquet(f"{folder}/chunks")
+    # A text with a run of its own has no copy, as copies share all their chunks. So its ids go straight to its one
+    # document; those of other texts are put together once and joined to every copy.
+    single = F.size("own") > 0
+    nobody = F.lit(None).cast(OWNER).alias("owner")
+    placed = stored.select("text_key", single.alias("single"), F.inline("places")).join(encoded, "chunk_key")
+    placed = placed.select("text_key", nobody, "place", "part", "single")
+    owned = stored.where(single).select(
+        "text_key", F.struct("doc_id", "own").alias("owner"), F.lit(None).cast("int").alias("place"), F.lit(None).cast("binary").alias("part")
+    )
+    singles = put_together(placed.where("single").drop("single").union(owned)).select("owner.doc_id", "ids")
+    copied = put_together(placed.where("NOT single").drop("single")).select("text_key", "ids")
+    copies = stored.where(~single).select("doc_id", "text_key").join(copied, "text_key").select("doc_id", "ids")
     result = "doc_id long, ids binary, decoded string"
-    return texts.mapInArrow(alone, result).union(joined.mapInArrow(decode, result))
+    return texts.mapInArrow(alone, result).union(singles.union(copies).mapInArrow(decode, result))
 
 
 def with_digests(encoded: DataFrame, *more: str) -> DataFrame:
