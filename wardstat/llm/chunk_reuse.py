@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstat.llm.folders import shuffles_removed
 from wardstat.llm.pieces import WHITE, PieceEncoder, tokenizer_path
 from wardstat.llm.seen_twice import FILTER_BITS, seen_twice_filter, suspected
 from wardstat.llm.tables import read_table
@@ -26,6 +27,8 @@ from wardstat.session import work_folder
 #: A cut falls on one byte in 2^CUT_BITS on average, and at least LEAST_CHUNK bytes after the last.
 #: So most chunks are shorter than the lines and paragraphs that documents share.
 CUT_BITS, LEAST_CHUNK = 6, 32
+#: Shared chunks that travel together, on average.
+PASSAGE = 4
 #: Bits of the largest filter for shared chunks (128 MB).
 MOST_BITS = 1 << 30
 TEXTS = 500
@@ -72,6 +75,19 @@ def chunk_hashes(chunks: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, chunks), np.uint64, len(chunks))
 
 
+def passages(chunks: list[bytes], shared: list[bool]) -> Iterator[tuple[int, bool, bytes]]:
+    """(place, shared or not, bytes) of neighbouring chunks taken together, as far as all are shared or none is.
+
+    Shared ones are parted again after every chunk whose own hash says so, one in `PASSAGE` on average. So documents that
+    differ in a few words still have most of their passages in common.
+    """
+    first = 0
+    for n, chunk in enumerate(chunks, start=1):
+        if n == len(chunks) or shared[n] != shared[first] or shared[first] and xxhash.xxh3_64_intdigest(chunk) % PASSAGE == 0:
+            yield first, shared[first], b"".join(chunks[first:n])
+            first = n
+
+
 def token_bytes(encoder: PieceEncoder) -> list[bytes]:
     """The bytes that each id of a byte-level vocabulary stands for.
 
@@ -153,7 +169,8 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     distinct = lambda batch: (np.unique(chunk_hashes(cut_chunks(t.as_py().encode()))) for t in batch.column("text"))
     bits = chunk_filter_bits(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    seen = spark.sparkContext.broadcast(seen_twice_filter(texts.select("text"), distinct, bits))
+    with shuffles_removed(spark):
+        seen = spark.sparkContext.broadcast(seen_twice_filter(texts.select("text"), distinct, bits))
 
     def results(coder: ChunkEncoder, doc_ids: pa.Array, ids: list[np.ndarray]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
@@ -184,21 +201,17 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
                 rows.append((doc_id, key, own, places, new))
                 if key in sent:
                     continue
-                run: list[bytes] = []
                 # Neighbouring chunks of this document alone stay together as one and are encoded here.
-                for n, (chunk, is_shared) in enumerate(zip([*chunks, b""], [*shared, True])):
-                    if is_shared and run:
-                        own.append({"place": n - 1})
-                        runs.append((own[-1], b"".join(run).decode()))
-                        run = []
-                    if is_shared and chunk:
-                        chunk_key = xxhash.xxh3_128_digest(chunk)
-                        places.append({"place": n, "chunk_key": chunk_key})
-                        if chunk_key not in sent:
-                            new.append({"chunk_key": chunk_key, "chunk": chunk.decode()})
-                        sent.add(chunk_key)
-                    elif chunk:
-                        run.append(chunk)
+                for n, is_shared, data in passages(chunks, shared):
+                    if not is_shared:
+                        own.append({"place": n})
+                        runs.append((own[-1], data.decode()))
+                        continue
+                    chunk_key = xxhash.xxh3_128_digest(data)
+                    places.append({"place": n, "chunk_key": chunk_key})
+                    if chunk_key not in sent:
+                        new.append({"chunk_key": chunk_key, "chunk": data.decode()})
+                    sent.add(chunk_key)
                 sent.add(key)
             for (part, _), ids in zip(runs, coder.encode([t for _, t in runs])):
                 part["part"] = ids.tobytes()
@@ -248,7 +261,8 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     # Written too, as both kinds of text below read it.
     chunks = stored.select(F.inline("new")).groupBy("chunk_key").agg(F.first("chunk").alias("chunk"))
     ids_of_chunks = "chunk_key binary, part binary"
-    chunks.mapInArrow(encode, ids_of_chunks).write.parquet(f"{folder}/chunks")
+    with shuffles_removed(spark):
+        chunks.mapInArrow(encode, ids_of_chunks).write.parquet(f"{folder}/chunks")
     encoded = spark.read.schema(ids_of_chunks).parquet(f"{folder}/chunks")
     # A text with a run of its own has no copy, as copies share all their chunks. So its ids go straight to its one
     # document; those of other texts are put together once and joined to every copy.

@@ -1,8 +1,12 @@
-"""Plain files in the shared folders that all executors can reach."""
+"""Plain files in the shared folders that all executors can reach, and the disk that finished queries hold."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyarrow import fs
+from pyspark.sql import SparkSession
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -10,3 +14,19 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:"):
         uri = "/" + uri.removeprefix("file:").lstrip("/")
     return fs.FileSystem.from_uri(uri) if "://" in uri else (fs.LocalFileSystem(), uri)
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of each query run in here as soon as it ends.
+
+    For queries whose result is stored or collected at once: their shuffle files would else stay until
+    the driver happens to collect garbage.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
