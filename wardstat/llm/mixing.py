@@ -9,6 +9,7 @@ own shares and the steps so far. So no rates are stored or exchanged between ste
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 
@@ -29,6 +30,10 @@ WIDTHS = (5,)
 SAMPLE = 1000
 #: Steps at most, and the part of all tokens by which a domain may miss its target.
 STEPS, TOLERANCE = 60, 1e-4
+#: Steps without a smaller miss after which targets count as out of reach.
+PATIENCE = 5
+#: Targets are out of reach, too, once they would take this many times the tokens that clearly told domains need.
+MOST_GROWTH = 10
 #: Lengths tried for each step. Documents held at the least rate don't follow, so the others may have far to go.
 LENGTHS = (1, 4, 16, 64)
 
@@ -55,12 +60,16 @@ class DomainClassifier:
 
 @dataclass
 class Mix:
-    """The domains, their classifier, the gradient steps found so far, and the least rate allowed."""
+    """The domains, their classifier, the least rate allowed, and the gradient steps found so far.
+
+    `miss` is the largest part of all tokens by which a domain still misses its target.
+    """
 
     domains: list[str]
     classifier: DomainClassifier
     least_rate: float
     steps: list[np.ndarray] = field(default_factory=list)
+    miss: float = 0.0
 
 
 def reading_rates(shares: np.ndarray, steps: list[np.ndarray], least_rate: float) -> np.ndarray:
@@ -126,6 +135,9 @@ def fit_mix(documents: DataFrame, labels: DataFrame, weights: dict[str, float],
     proportion. With a `least_rate` of 1 no document is lost: the total grows until the domain
     that is most over its weight fits, and the others are read more often. With 0 the total stays.
 
+    Where no rates give every domain its share, as with few documents that the classifier can't tell apart, the
+    closest ones found are kept, with a warning; `Mix.miss` says how far off they are.
+
     The second result holds (doc_id, measured.tokens, measured.shares) for each row. Without
     labelled documents there is one domain and every rate is 1.
     """
@@ -156,15 +168,25 @@ def fit_mix(documents: DataFrame, labels: DataFrame, weights: dict[str, float],
         sums = [F.sum(tokens * s * F.col(f"rate_{n}")) for n in range(len(steps)) for s in share]
         return np.array(measured.select("measured", *rates).agg(*sums).first(), float).reshape(len(steps), -1)
 
-    while len(mix.steps) < STEPS and np.abs(now - target).max() > TOLERANCE * target.sum():
+    miss = lambda: np.abs(now - target).max() / target.sum()
+    mix.miss, reached, most = miss(), 0, MOST_GROWTH * target.sum()
+    while mix.miss > TOLERANCE and len(mix.steps) < min(STEPS, reached + PATIENCE):
         steps = [n * np.linalg.solve(reach, now - target) for n in LENGTHS]
         after = totals_after(steps)
-        best = np.argmin([miss @ np.linalg.solve(reach, miss) for miss in after - target])
+        best = np.argmin([left @ np.linalg.solve(reach, left) for left in after - target])
+        if not after[best].sum() <= most:
+            break
         mix.steps.append(steps[best])
         now = after[best]
         if least_rate >= 1:
             # Reading some documents more often adds to every domain they have a share in, and nothing can be taken back.
             target = part * max(now / part)
+        if miss() < mix.miss:
+            mix.miss, reached = miss(), len(mix.steps)
+    # Steps that came no closer don't count.
+    del mix.steps[reached:]
+    if mix.miss > TOLERANCE:
+        warnings.warn(f"the documents cannot be mixed to their targets: a domain misses its own by {mix.miss:.2%} of all tokens", stacklevel=2)
     return mix, measured
 
 
