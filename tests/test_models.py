@@ -3,6 +3,7 @@
 import datetime as dt
 
 from builders import T1, T2, T3, landing, lookup, row
+from wardstat.operators import latest
 from wardstat.plans import marts, staging
 from wardstat.plans.checks import data_quality_report, scd2_integrity_check
 from wardstat.plans.refresh import compute_models
@@ -136,3 +137,20 @@ def test_point_in_time_responses(spark):
     assert [r.star_rating for r in responses_as_of(lan, T2).collect()] == [3]
     latest = {r.facility_id: r.star_rating for r in responses_as_of(lan).collect()}
     assert latest == {"010001": 5}
+
+
+def test_stored_responses_settle_draws_by_all_columns(spark, monkeypatch):
+    """The same rows as the view, whether draws are looked up again or the whole log is ranked."""
+    log = landing(spark, [
+        row(star_rating="1", _loaded_at=T2),
+        row(star_rating="5", _loaded_at=T1),
+        row(star_rating="4", facility_name="Beta", _loaded_at=T2),
+        row(facility_id=None, star_rating="2", _loaded_at=None),
+        row(facility_id=None, star_rating="3", _loaded_at=None),
+        row(survey_measure_id="OTHER", star_rating=None),
+    ])
+    want = sorted(map(str, staging.staging_survey_responses(log).collect()))
+    assert sorted(map(str, staging.stored_responses(log).collect())) == want
+    assert {r.star_rating for r in staging.stored_responses(log).collect()} == {4, 3, None}
+    monkeypatch.setattr(latest, "BROADCAST_ROWS", 0)
+    assert sorted(map(str, staging.stored_responses(log).collect())) == want

@@ -17,12 +17,11 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm.folders import shuffles_removed
 from wardstat.llm.pieces import WHITE, PieceEncoder, tokenizer_path
 from wardstat.llm.seen_twice import FILTER_BITS, seen_twice_filter, suspected
 from wardstat.llm.tables import read_table
 from wardstat.llm.windows import byte_windows
-from wardstat.session import work_folder
+from wardstat.session import shuffles_removed, work_folder
 
 #: A cut falls on one byte in 2^CUT_BITS on average, and at least LEAST_CHUNK bytes after the last.
 #: So most chunks are shorter than the lines and paragraphs that documents share.

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from wardstat.functions.casts import safe_date, safe_decimal, safe_int
 from wardstat.functions.text import normalize_spaces
-from wardstat.plans.staging import latest_raw_responses, measure_domain, measure_type, typed_values
-from wardstat.spec import LANDING_COLUMNS, LOAD_STAMP, PIVOT_IDS
+from wardstat.operators.latest import stored_latest
+from wardstat.plans.staging import VALUE_TEXTS, measure_domain, measure_type, typed_values
+from wardstat.spec import LANDING_COLUMNS, LOAD_STAMP, PIVOT_IDS, RESPONSE_KEYS, RESPONSE_TIEBREAK
 
 # Typed landing columns and the staging cast each one goes through.
 CAST_RULES = [
@@ -168,7 +169,8 @@ def unlisted_measure_usage(responses: DataFrame, known_ids: list[str] = PIVOT_ID
 
 def footnote_suppression_summary(landing: DataFrame) -> DataFrame:
     """How often latest raw rows carry a footnote, by measure type and footnote text."""
-    kept = latest_raw_responses(landing)
+    footnotes = ["answer_percent_footnote", "star_rating_footnote"]
+    kept = stored_latest(landing, RESPONSE_KEYS, LOAD_STAMP, RESPONSE_TIEBREAK, VALUE_TEXTS + footnotes)
     typed = kept.select(
         measure_type("survey_measure_id").alias("measure_type"),
         F.coalesce("answer_percent_footnote", "star_rating_footnote").alias("footnote"),
