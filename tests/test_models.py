@@ -4,7 +4,7 @@ import datetime as dt
 
 from builders import T1, T2, T3, landing, lookup, row
 from wardstat.operators import latest
-from wardstat.plans import marts, staging
+from wardstat.plans import diagnostics, marts, staging
 from wardstat.plans.checks import data_quality_report, scd2_integrity_check
 from wardstat.plans.refresh import compute_models
 
@@ -154,3 +154,11 @@ def test_stored_responses_settle_draws_by_all_columns(spark, monkeypatch):
     assert {r.star_rating for r in staging.stored_responses(log).collect()} == {4, 3, None}
     monkeypatch.setattr(latest, "BROADCAST_ROWS", 0)
     assert sorted(map(str, staging.stored_responses(log).collect())) == want
+
+
+def test_exact_duplicates_are_compared_in_full(spark, monkeypatch):
+    log = landing(spark, [row(), row(), row(), row(city="Elsewhere"), row(facility_id=None), row(facility_id=None)])
+    found = lambda: {(r.facility_id, r.copies) for r in diagnostics.landing_exact_duplicates(log).collect()}
+    assert found() == {("010001", 3), (None, 2)}
+    monkeypatch.setattr(diagnostics, "BROADCAST_ROWS", 0)
+    assert found() == {("010001", 3), (None, 2)}

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from wardstat.functions.casts import safe_date, safe_decimal, safe_int
 from wardstat.functions.text import normalize_spaces
 from wardstat.operators.latest import stored_latest
+from wardstat.operators.relational import BROADCAST_ROWS
 from wardstat.plans.staging import VALUE_TEXTS, measure_domain, measure_type, typed_values
+from wardstat.session import settled
 from wardstat.spec import LANDING_COLUMNS, LOAD_STAMP, PIVOT_IDS, RESPONSE_KEYS, RESPONSE_TIEBREAK
 
 # Typed landing columns and the staging cast each one goes through.
@@ -60,7 +62,14 @@ def cast_failure_profile(landing: DataFrame) -> DataFrame:
 
 
 def landing_exact_duplicates(landing: DataFrame) -> DataFrame:
-    """Groups of landing rows equal in all 23 columns, with their copy counts."""
+    """Groups of landing rows equal in all 23 columns, with their copy counts.
+
+    Rows are counted by a hash first. Only those whose hash repeats are compared in full.
+    """
+    marked = landing.withColumn("__hash", F.xxhash64(*LANDING_COLUMNS))
+    repeated = settled(marked.groupBy("__hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("__hash"))
+    if repeated.count() <= BROADCAST_ROWS:
+        landing = marked.join(F.broadcast(repeated), "__hash", "left_semi")
     return (
         landing.groupBy(*LANDING_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
