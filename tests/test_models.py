@@ -162,3 +162,11 @@ def test_exact_duplicates_are_compared_in_full(spark, monkeypatch):
     assert found() == {("010001", 3), (None, 2)}
     monkeypatch.setattr(diagnostics, "BROADCAST_ROWS", 0)
     assert found() == {("010001", 3), (None, 2)}
+
+
+def test_hospital_rows_are_put_together_before_they_are_ranked(spark):
+    """A load repeats a hospital's attributes on each of its measure rows; these are not sorted one by one."""
+    log = landing(spark, [row(survey_measure_id=str(n)) for n in range(50)] + [row(city="Later", _loaded_at=T2)])
+    plan = staging.staging_hospitals(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[plan.index("Window"):]
+    assert [r.city for r in staging.staging_hospitals(log).collect()] == ["Later"]

@@ -28,8 +28,12 @@ def staging_hospitals(landing: DataFrame) -> DataFrame:
 
     Newest means the latest stamp (NULL lowest), then the attribute columns descending
     with NULL last. All NULL ids form one facility. No facility is ever dropped.
+
+    A load repeats the attributes on every measure row, so equal ones are put together first:
+    only the few distinct tuples of a facility are sorted.
     """
-    latest = latest_per_key(landing, ["facility_id"], [LOAD_STAMP] + HOSPITAL_ATTRIBUTES)
+    tuples = landing.groupBy(*HOSPITAL_COLUMNS).agg(F.max(LOAD_STAMP).alias(LOAD_STAMP))
+    latest = latest_per_key(tuples, ["facility_id"], [LOAD_STAMP] + HOSPITAL_ATTRIBUTES)
     return latest.select(*HOSPITAL_COLUMNS)
 
 
