@@ -40,13 +40,24 @@ def test_top_search_equals_brute_force(spark, vectors):
     scaled = {r.vec_id: [int(np.floor(256 * float(x))) for x in r.embedding] for r in rows}
     want = set()
     for q in (i for i in scaled if i % 50 == 0):
-        scores = sorted((-sum(a * b for a, b in zip(scaled[q], v)), i) for i, v in scaled.items() if i != q and len(v) == len(scaled[q]))
+        scores = sorted((-sum(a * b for a, b in zip(scaled[q], v)), i) for i, v in scaled.items() if i != q)
         want |= {(q, n + 1, i, -s) for n, (s, i) in enumerate(scores[:5])}
     found = top_search.top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
     assert {tuple(r) for r in found.collect()} == want
     assert top_search.top_inner_products(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_a_query_meets_vectors_of_every_length(spark):
+    rows = [(0, [1.0, 1.0]), (1, [2.0]), (2, [0.5, 0.5, 9.0]), (3, []), (50, [1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = top_search.top_inner_products(table.where("vec_id % 50 = 0"), table, k=5).collect()
+    one = 256 * 256
+    assert {tuple(r) for r in found} == {
+        (0, 1, 1, 2 * one), (0, 2, 2, one), (0, 3, 50, one), (0, 4, 3, 0),
+        (50, 1, 1, 2 * one), (50, 2, 0, one), (50, 3, 2, one // 2), (50, 4, 3, 0),
+    }
+
+
 def test_scores_beyond_doubles_are_exact():
     a, b = np.array([[2.0**30, 3.0]]), np.array([[2.0**30, 1.0]])
     assert sum(top_search.local_scores(a, b))[0, 0] == 2**60 + 3
