@@ -1,7 +1,9 @@
 """Entity resolution against a plain union-find over the same links."""
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
+from wardstat.operators.graph import linked_components
 from wardstat.plans.diagnostics import facility_entity_resolution, facility_link_keys
 from wardstat.sources.tables import read_landing
 
@@ -55,3 +57,13 @@ def test_key_rules(spark):
     ])
     got = {r.facility_id: (r.group_id, r.group_size) for r in facility_entity_resolution(lan).collect()}
     assert got == {"A": ("A", 3), "B": ("A", 3), "C": ("A", 3), "D": ("D", 1)}
+
+
+def test_components_are_joined_without_broadcasts(spark, monkeypatch):
+    """A broadcast would hold a whole table of links in the driver."""
+    hints = []
+    plain = DataFrame.join
+    monkeypatch.setattr(DataFrame, "join", lambda left, right, *a, **k: hints.append(right._jdf.queryExecution().logical().toString()) or plain(left, right, *a, **k))
+    links = spark.createDataFrame([(1, 2), (2, 3), (7, 8)], "a long, b long")
+    assert {tuple(r) for r in linked_components(links).collect()} == {(1, 1), (2, 1), (3, 1), (7, 7), (8, 7)}
+    assert hints and all("merge" in h for h in hints)

@@ -128,14 +128,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
     near = distinct.select("fp").mapInArrow(keys(True), "key long, fp long").alias("b")
     differing = F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp")))
     met = (F.col("a.key") == F.col("b.key")) & (F.col("a.fp") != F.col("b.fp")) & (differing <= max_bits)
-    links = home.join(near, met).select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b"))
+    links = home.join(near.hint("merge"), met).select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b"))
     labels = linked_components(links)
-    grouped = distinct.join(labels, F.col("fp") == F.col("node"), "left").select(
+    grouped = distinct.join(labels.hint("merge"), F.col("fp") == F.col("node"), "left").select(
         "fp", "first", F.coalesce("component", "fp").alias("component")
     )
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    components = grouped.join(smallest, "component").select("fp", "component_id")
-    return marked.join(components, "fp").select(
+    components = grouped.join(smallest.hint("merge"), "component").select("fp", "component_id")
+    return marked.join(components.hint("merge"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

@@ -5,7 +5,7 @@ its neighbourhood, a small-star step does the same for the smaller neighbours. T
 they at least halve long chains, so the number of rounds grows with the logarithm of a
 component's longest path, not with the path. Both steps are a partially combined
 minimum and a join that adaptive execution can split, so a node with very many links
-does not overload one task. Each round is checkpointed: plans stay small, and the work
+does not overload one task. No round sends a table through the driver. Each round is checkpointed: plans stay small, and the work
 of a lost executor is redone from the last round.
 """
 
@@ -44,11 +44,11 @@ def linked_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame
         both = edges.union(edges.select("lo", "hi"))
         lowest = both.groupBy("hi").agg(F.least("hi", F.min("lo")).alias("low"))
         large = _star_edges(
-            both.where("lo > hi").join(lowest, "hi").select(F.col("lo").alias("hi"), F.col("low").alias("lo"))
+            both.where("lo > hi").join(lowest.hint("merge"), "hi").select(F.col("lo").alias("hi"), F.col("low").alias("lo"))
         )
         lowest = large.groupBy("hi").agg(F.min("lo").alias("low"))
         ends = F.explode(F.array("hi", "lo")).alias("hi")
-        edges = _star_edges(large.join(lowest, "hi").select(ends, F.col("low").alias("lo"))).checkpoint()
+        edges = _star_edges(large.join(lowest.hint("merge"), "hi").select(ends, F.col("low").alias("lo"))).checkpoint()
 
 
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
