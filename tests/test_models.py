@@ -156,6 +156,16 @@ def test_stored_responses_settle_draws_by_all_columns(spark, monkeypatch):
     assert sorted(map(str, staging.stored_responses(log).collect())) == want
 
 
+def test_the_log_is_not_sorted_for_the_newest_responses(spark, monkeypatch):
+    """Nor for their footnotes: an aggregate by hash takes them, which needs no disk for sorting."""
+    plans = []
+    monkeypatch.setattr(latest, "settled", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df.cache())
+    log = landing(spark, [row(star_rating="1"), row(star_rating="2", star_rating_footnote="Few", _loaded_at=T2)])
+    assert [r.star_rating for r in staging.stored_responses(log).collect()] == [2]
+    assert [r.footnote for r in diagnostics.footnote_suppression_summary(log).collect()] == ["Few"]
+    assert len(plans) == 2 and all("HashAggregate" in p and "Sort" not in p for p in plans)
+
+
 def test_exact_duplicates_are_compared_in_full(spark, monkeypatch):
     log = landing(spark, [row(), row(), row(), row(city="Elsewhere"), row(facility_id=None), row(facility_id=None)])
     found = lambda: {(r.facility_id, r.copies) for r in diagnostics.landing_exact_duplicates(log).collect()}

@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from wardstat.operators.relational import BROADCAST_ROWS
 from wardstat.session import settled
 
+#: More than the number of any row.
+ROWS = 10**18
+#: What a missing stamp counts as: earlier than any other.
+NO_STAMP = "-9999-01-01 00:00:00"
+
 
 def best_struct(order: list[str], payload: list[str]) -> Column:
     """Struct whose maximum is the best row: `order` fields first, then the payload."""
@@ -36,26 +41,36 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str], payload: li
     return ranked.where("__rank = 1").drop("__rank")
 
 
-def stored_latest(df: DataFrame, keys: list[str], stamp: str, ties: list[str], values: list[str]) -> DataFrame:
+def stored_latest(df: DataFrame, keys: list[str], stamp: str, ties: list[str], values: dict[str, Column]) -> DataFrame:
     """`keys`, `stamp` and `values` of the rows that `latest_per_key` keeps in the order (stamp, *ties), stored now.
 
     The many tie-break columns of a log matter only where the newest stamp of a key comes more than once.
-    So rows are sorted and shuffled without them, and only the keys with such a draw are ranked by all columns.
+    So one aggregate takes the values of a newest row, and only the keys with such a draw are ranked by all
+    columns. Values of fixed width (numbers, dates) keep it a hash aggregate, which neither sorts the log nor
+    shuffles more than a short row for each key and task.
     """
     columns = [*keys, stamp, *values]
-    newest = Window.partitionBy(*keys).orderBy(F.col(stamp).desc_nulls_last())
-    two = df.select(*columns, F.row_number().over(newest).alias("__rank")).where("__rank <= 2")
-    draw = F.lead(F.struct(stamp)).over(newest).eqNullSafe(F.struct(stamp))
-    first = settled(two.withColumn("__draw", draw).where("__rank = 1").drop("__rank"))
-    contested = first.where("__draw").select(*[F.col(k).alias(f"__{k}") for k in keys])
+    named = [v.alias(c) for c, v in values.items()]
+    at = F.coalesce(stamp, F.lit(NO_STAMP).cast("timestamp_ntz")).alias("__at")
+    row = F.monotonically_increasing_id().cast("decimal(18,0)").alias("__row")
+    # Stamp and row number as one number: the last and the first row of the newest stamp differ in a draw.
+    seconds = F.expr("CAST(CAST(__at - TIMESTAMP_NTZ'1970-01-01 00:00:00' AS INTERVAL SECOND) AS DECIMAL(18, 6))")
+    place = (seconds * 1_000_000).cast("decimal(18,0)") * F.lit(ROWS).cast("decimal(19,0)")
+    rows = df.select(*keys, stamp, *named, at, row).withColumn("__place", place)
+    last, first = F.max(F.col("__place") + F.col("__row")), F.max(F.col("__place") - F.col("__row"))
+    newest = settled(rows.groupBy(*keys).agg(
+        F.max(stamp).alias(stamp), *[F.max_by(c, "__at").alias(c) for c in values],
+        ((last + first) % F.lit(ROWS).cast("decimal(19,0)") != 0).alias("__draw"),
+    ))
+    contested = newest.where("__draw").select(*[F.col(k).alias(f"__{k}") for k in keys])
     count = contested.count()
     if not count:
-        return first.select(*columns)
+        return newest.select(*columns)
     if count > BROADCAST_ROWS:
-        return settled(latest_per_key(df, keys, [stamp], ties).select(*columns))
+        return settled(latest_per_key(df, keys, [stamp], ties).select(*keys, stamp, *named))
     same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
     again = latest_per_key(df.join(F.broadcast(contested), same, "left_semi"), keys, [stamp], ties)
-    return first.where("NOT __draw").select(*columns).unionByName(settled(again.select(*columns)))
+    return newest.where("NOT __draw").select(*columns).unionByName(settled(again.select(*keys, stamp, *named)))
 
 
 def best_of_few(df: DataFrame, keys: list[str], order: list[str], payload: list[str] | None = None) -> DataFrame:

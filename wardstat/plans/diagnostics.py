@@ -9,7 +9,7 @@ from wardstat.functions.casts import safe_date, safe_decimal, safe_int
 from wardstat.functions.text import normalize_spaces
 from wardstat.operators.latest import stored_latest
 from wardstat.operators.relational import BROADCAST_ROWS
-from wardstat.plans.staging import VALUE_TEXTS, measure_domain, measure_type, typed_values
+from wardstat.plans.staging import measure_domain, measure_type
 from wardstat.session import settled
 from wardstat.spec import LANDING_COLUMNS, LOAD_STAMP, PIVOT_IDS, RESPONSE_KEYS, RESPONSE_TIEBREAK
 
@@ -178,17 +178,16 @@ def unlisted_measure_usage(responses: DataFrame, known_ids: list[str] = PIVOT_ID
 
 def footnote_suppression_summary(landing: DataFrame) -> DataFrame:
     """How often latest raw rows carry a footnote, by measure type and footnote text."""
-    footnotes = ["answer_percent_footnote", "star_rating_footnote"]
-    kept = stored_latest(landing, RESPONSE_KEYS, LOAD_STAMP, RESPONSE_TIEBREAK, VALUE_TEXTS + footnotes)
-    typed = kept.select(
-        measure_type("survey_measure_id").alias("measure_type"),
-        F.coalesce("answer_percent_footnote", "star_rating_footnote").alias("footnote"),
-        *typed_values(kept),
-    ).where(F.col("footnote").isNotNull())
-    valued = F.col("star_rating").isNotNull() | F.col("answer_percent").isNotNull() | F.col("linear_mean_value").isNotNull()
-    return typed.groupBy("measure_type", "footnote").agg(
-        F.count(F.lit(1)).alias("rows"), F.count(F.when(valued, F.lit(1))).alias("valued")
+    # While the log is ranked, the few footnote texts stand as their hash: that keeps its rows short and of fixed width.
+    text = F.coalesce("answer_percent_footnote", "star_rating_footnote")
+    note = F.when(text.isNotNull(), F.xxhash64(text))
+    texts = landing.where(text.isNotNull()).select(note.alias("note"), text.alias("footnote")).distinct()
+    valued = safe_int("star_rating").isNotNull() | safe_decimal("answer_percent").isNotNull() | safe_decimal("linear_mean_value").isNotNull()
+    kept = stored_latest(landing, RESPONSE_KEYS, LOAD_STAMP, RESPONSE_TIEBREAK, {"note": note, "valued": valued})
+    counts = kept.where("note IS NOT NULL").groupBy(measure_type("survey_measure_id").alias("measure_type"), "note").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("valued").alias("valued")
     )
+    return counts.join(texts, "note").select("measure_type", "footnote", "rows", "valued")
 
 
 def release_summary(landing: DataFrame) -> DataFrame:

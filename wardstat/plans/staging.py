@@ -94,18 +94,6 @@ RESPONSE_COLUMNS = [
 ]
 
 
-#: The landing texts behind the typed values.
-VALUE_TEXTS = [
-    "star_rating",
-    "answer_percent",
-    "linear_mean_value",
-    "completed_surveys",
-    "response_rate_pct",
-    "start_date",
-    "end_date",
-]
-
-
 def typed_responses(landing: DataFrame) -> DataFrame:
     """Every landing row with its values and dates typed by the staging rules."""
     return landing.select("facility_id", "survey_measure_id", *typed_values(landing), LOAD_STAMP)
@@ -124,4 +112,5 @@ def staging_survey_responses(landing: DataFrame) -> DataFrame:
 
 def stored_responses(landing: DataFrame) -> DataFrame:
     """The rows of `staging_survey_responses`, computed now and stored for the models that read them."""
-    return typed_responses(stored_latest(landing, RESPONSE_KEYS, LOAD_STAMP, RESPONSE_TIEBREAK, VALUE_TEXTS))
+    values = dict(zip(RESPONSE_COLUMNS[2:-1], typed_values(landing)))
+    return stored_latest(landing, RESPONSE_KEYS, LOAD_STAMP, RESPONSE_TIEBREAK, values).select(*RESPONSE_COLUMNS)
