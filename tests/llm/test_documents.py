@@ -59,6 +59,19 @@ def test_chunked_encoding_equals_the_whole_text(documents, nothing):
     assert chunk_reuse.encode_documents(nothing, path).count() == 0
 
 
+def test_no_task_holds_two_encoders(documents):
+    """Two Python steps in one task are two workers, each with its own vocabulary and remembered pieces."""
+    plan = chunk_reuse.encode_documents(documents, pieces.tokenizer_path("byte_bpe_50k.json"))._jdf.queryExecution().sparkPlan()
+
+    def most(node, above=0):
+        name = node.nodeName()
+        above = 0 if "Join" in name or "Aggregate" in name else above + (name == "MapInArrow")
+        below = node.children()
+        return max([above, *(most(below.apply(n), above) for n in range(below.size()))])
+
+    assert most(plan) == 1
+
+
 def test_short_shared_passages_have_chunks_of_their_own():
     # Made-up words: each passage of some 300 bytes stands in two texts that differ otherwise.
     rng = np.random.default_rng(7)

@@ -224,24 +224,32 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
             ids = coder.encode(batch.column("chunk").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("chunk_key"), pa.array([i.tobytes() for i in ids], pa.binary())], ["chunk_key", "part"])
 
+    def assembled(coder: ChunkEncoder, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for owner, shared in zip(batch.column("owner").to_pylist(), batch.column("shared").to_pylist()):
+            at = {p["place"]: p["part"] for p in [*(owner["own"] if owner else ()), *shared]}
+            done: list[np.ndarray] = []
+            for place in sorted(at):
+                right = np.frombuffer(at[place], coder.pieces.dtype)
+                if done:
+                    # Only the last ids before a join can change: leave the others as they are.
+                    right = coder.join(done.pop(), right)
+                cut = max(0, len(right) - 256)
+                starts = coder._starts(right[cut:])
+                keep = cut + starts[0] if starts else 0
+                done += [right[:keep], right[keep:]] if keep else [right]
+            yield np.concatenate(done)
+
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = chunk_encoder(tokenizer)
         for batch in slices(batches):
-            ids = []
-            for owner, shared in zip(batch.column("owner").to_pylist(), batch.column("shared").to_pylist()):
-                at = {p["place"]: p["part"] for p in [*(owner["own"] if owner else ()), *shared]}
-                done: list[np.ndarray] = []
-                for place in sorted(at):
-                    right = np.frombuffer(at[place], coder.pieces.dtype)
-                    if done:
-                        # Only the last ids before a join can change: leave the others as they are.
-                        right = coder.join(done.pop(), right)
-                    cut = max(0, len(right) - 256)
-                    starts = coder._starts(right[cut:])
-                    keep = cut + starts[0] if starts else 0
-                    done += [right[:keep], right[keep:]] if keep else [right]
-                ids.append(np.concatenate(done).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("text_key"), batch.column("owner"), pa.array(ids, pa.binary())], ["text_key", "owner", "ids"])
+            ids = pa.array([i.tobytes() for i in assembled(coder, batch)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("text_key"), ids], ["text_key", "ids"])
+
+    def assemble_single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Decodes too: a second step in the same task would be a second worker with an encoder of its own.
+        coder = chunk_encoder(tokenizer)
+        for batch in slices(batches):
+            yield results(coder, batch.column("owner").field("doc_id"), list(assembled(coder, batch)))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = chunk_encoder(tokenizer)
@@ -249,10 +257,9 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
             yield results(coder, batch.column("doc_id"), [np.frombuffer(i, coder.pieces.dtype) for i in batch.column("ids").to_pylist()])
 
     def put_together(parts: DataFrame) -> DataFrame:
-        found = parts.groupBy("text_key").agg(
+        return parts.groupBy("text_key").agg(
             F.first("owner", ignorenulls=True).alias("owner"), F.collect_set(F.when(F.col("part").isNotNull(), F.struct("place", "part"))).alias("shared")
         )
-        return found.mapInArrow(assemble, f"text_key binary, owner {OWNER}, ids binary")
 
     folder = work_folder(spark, "chunks")
     texts.mapInArrow(parts, PARTS_DDL).write.option("compression", "zstd").parquet(f"{folder}/documents")
@@ -272,11 +279,11 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     owned = stored.where(single).select(
         "text_key", F.struct("doc_id", "own").alias("owner"), F.lit(None).cast("int").alias("place"), F.lit(None).cast("binary").alias("part")
     )
-    singles = put_together(placed.where("single").drop("single").union(owned)).select("owner.doc_id", "ids")
-    copied = put_together(placed.where("NOT single").drop("single")).select("text_key", "ids")
-    copies = stored.where(~single).select("doc_id", "text_key").join(copied, "text_key").select("doc_id", "ids")
     result = "doc_id long, ids binary, decoded string"
-    return texts.mapInArrow(alone, result).union(singles.union(copies).mapInArrow(decode, result))
+    singles = put_together(placed.where("single").drop("single").union(owned)).mapInArrow(assemble_single, result)
+    copied = put_together(placed.where("NOT single").drop("single")).mapInArrow(assemble, "text_key binary, ids binary")
+    copies = stored.where(~single).select("doc_id", "text_key").join(copied, "text_key").select("doc_id", "ids")
+    return texts.mapInArrow(alone, result).union(singles).union(copies.mapInArrow(decode, result))
 
 
 def with_digests(encoded: DataFrame, *more: str) -> DataFrame:
