@@ -87,6 +87,19 @@ def test_preview_lists_changed_values_only(spark):
                    ("010001", Decimal(7), None, False)}
 
 
+def test_id_repair_does_not_shuffle_the_log(spark):
+    """Whatever Spark makes of the sizes: a log is far larger than its damaged ids."""
+    log = landing(spark, [row(facility_id=f) for f in ("010001", "10001")])
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        plan = repaired_ids(log)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_repaired_ids(spark):
     ids = [("010001", "H_STAR_RATING"), ("10001", " h_star_rating "), ("5", "X"), ("05", "X"), ("005", "X"), (None, None)]
     rows = repaired_ids(landing(spark, [row(facility_id=f, survey_measure_id=m) for f, m in ids]))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from wardstat.functions.casts import safe_date, safe_decimal, safe_int
 from wardstat.functions.text import normalize_spaces
 from wardstat.operators.latest import stored_latest
-from wardstat.operators.relational import BROADCAST_ROWS
+from wardstat.operators.relational import BROADCAST_ROWS, small_side
 from wardstat.plans.staging import measure_domain, measure_type
-from wardstat.session import settled
+from wardstat.session import setting, settled
 from wardstat.spec import LANDING_COLUMNS, LOAD_STAMP, PIVOT_IDS, RESPONSE_KEYS, RESPONSE_TIEBREAK
 
 # Typed landing columns and the staging cast each one goes through.
@@ -118,10 +118,13 @@ def repaired_ids(landing: DataFrame) -> DataFrame:
 
     A facility id without its leading zeros is restored where only one full id is possible;
     otherwise the row is `ambiguous`. `repaired` tells rows with a changed id.
+
+    The few damaged ids are sent to every task, so the log itself is not shuffled.
     """
     full = facility_id_zero_variants(landing).groupBy(F.col("short_id").alias("facility_id")).agg(
         F.min("full_id").alias("__full"), (F.count(F.lit(1)) > 1).alias("__several")
     )
+    full = small_side(settled(full), BROADCAST_ROWS)
     ambiguous = F.coalesce("__several", F.lit(False))
     facility, measure = F.when(~ambiguous, F.col("__full")), restored_measure_id(PIVOT_IDS)
     restored = {"facility_id": facility, "survey_measure_id": measure}
@@ -135,7 +138,9 @@ def repaired_ids(landing: DataFrame) -> DataFrame:
 def write_repaired(landing: DataFrame, path: str) -> DataFrame:
     """Write the repaired log to `path`, ambiguous rows in a folder of their own for review; read it back."""
     rows = repaired_ids(landing)
-    rows.write.mode("overwrite").partitionBy("ambiguous").parquet(path)
+    # With a writer open for either folder, Spark need not sort the whole log by folder first.
+    with setting(landing.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+        rows.write.mode("overwrite").partitionBy("ambiguous").parquet(path)
     return landing.sparkSession.read.schema(rows.schema).parquet(path)
 
 
