@@ -1,5 +1,7 @@
 """Learned and keyed text operators on made-up documents."""
 
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +38,14 @@ def test_chain_finds_held_out_toxic_texts(spark, documents):
     assert nothing.probabilities(["any", None]).tolist() == [[0, 0], [0, 0]]
 
 
+def test_models_reach_the_driver_without_sample_or_look_up_tables(documents):
+    labels = documents.where("doc_id % 2 = 0").select("doc_id", F.lit(0).alias("poor"), "toxic", F.col("lang").alias("domain"))
+    chain = toxicity.fit_chain(documents, labels, ["poor", "toxic"])
+    mix, _ = mixing.fit_mix(documents, labels, {"en": 0.5, "fr": 0.5})
+    assert len(pickle.dumps(chain)) < 20_000 and len(pickle.dumps(mix.classifier)) < 40_000
+    assert "column" not in vars(chain.models[1])
+
+
 def test_mix_meets_its_targets(documents):
     labels = documents.where("doc_id % 2 = 0").select("doc_id", F.col("lang").alias("domain"))
     mix, measured = mixing.fit_mix(documents, labels, {"en": 0.5, "fr": 0.5})

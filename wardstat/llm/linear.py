@@ -7,6 +7,11 @@ ridge logistic regression; classifying a text then costs one table look-up a byt
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from functools import cached_property
+from typing import TypeVar
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -22,6 +27,8 @@ SAMPLE = 2500
 #: Parts in which the labels of one combination are cut down to a sample.
 SHARES = 64
 
+Model = TypeVar("Model")
+
 
 def grams(text: str | None, widths: tuple[int, ...]) -> np.ndarray:
     """The hashed n-grams of `widths` bytes at each place of a text."""
@@ -43,11 +50,20 @@ class LinearModel:
         rates = counts[:, common] / sizes[:, None]
         shared = counts[:, common].sum(0) / sizes.sum()
         strength = (rates[1] - rates[0]) ** 2 / (shared * (1 - shared) + 1e-3)
-        kept = common[np.argsort(-strength, kind="stable")[:KEPT]]
-        self.column = np.full(1 << BUCKET_BITS, -1, np.int16)
-        self.column[kept] = np.arange(len(kept))
+        self.kept = common[np.argsort(-strength, kind="stable")[:KEPT]]
         self.weights = self._fit(self._inputs(texts, extra), labels.astype(float))
 
+    @cached_property
+    def column(self) -> np.ndarray:
+        """The input of each n-gram, -1 for those not kept."""
+        column = np.full(1 << BUCKET_BITS, -1, np.int16)
+        column[self.kept] = np.arange(len(self.kept))
+        return column
+
+    def __getstate__(self) -> dict:
+        """A model travels without its look-up table, which the receiver builds when it first needs it."""
+        return {"kept": self.kept, "weights": self.weights}
+
     def _inputs(self, texts: list[np.ndarray], extra: np.ndarray) -> np.ndarray:
         out = np.zeros((len(texts), KEPT + extra.shape[1] + 1))
         for row, text in zip(out, texts):
@@ -77,11 +93,13 @@ class LinearModel:
         return 1 / (1 + np.exp(-np.clip(self._inputs(texts, extra) @ self.weights, -30, 30)))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, names: list[str], widths: tuple[int, ...], most: int = SAMPLE) -> tuple[list[np.ndarray], list[tuple]]:
-    """Distinct n-grams and label values of at most `most` documents for each combination of labels.
+def fitted_on_sample(documents: DataFrame, labels: DataFrame, names: list[str], widths: tuple[int, ...],
+                     fit: Callable[[list[np.ndarray], list[tuple]], Model], most: int = SAMPLE) -> Model:
+    """What `fit` makes of the distinct n-grams and label values of at most `most` documents for each combination of labels.
 
     `labels` has doc_id and the columns `names`; rows with a null label are left out. Documents are
-    picked by a hash of their id, so the same table gives the same sample.
+    picked by a hash of their id, so the same table gives the same sample. Its size is bounded, so one
+    task fits the model; the driver gets the model only.
     """
     known = labels.select("doc_id", *names).dropna().distinct()
     # Each combination is first cut down in SHARES parts, so that the task which picks from the rest
@@ -92,16 +110,24 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, names: list[str], w
         picked = picked.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= most).drop("_n")
     picked = picked.drop("_part")
 
-    def measure(batches):
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [pa.array([np.unique(grams(t.as_py(), widths)).tobytes() for t in batch.column("text")], pa.binary()), *(batch.column(n) for n in names)],
-                ["grams", *names],
+                [pa.array([np.unique(grams(t.as_py(), widths)).tobytes() for t in batch.column("text")], pa.binary()), *(batch.column(n) for n in ("_place", *names))],
+                ["grams", "_place", *names],
             )
 
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, values = [], []
+        for batch in batches:
+            texts += [np.frombuffer(g.as_buffer(), np.int32) for g in batch.column("grams")]
+            values += zip(*(batch.column(n).to_pylist() for n in names))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(texts, values))], pa.binary())], ["model"])
+
     # The sample has a fixed size for each combination of labels, so it can go to every task.
-    rows = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", *names)
+    rows = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", F.monotonically_increasing_id().alias("_place"), *names)
     kinds = ", ".join(f"`{n}` {rows.schema[n].dataType.simpleString()}" for n in names)
-    found = rows.mapInArrow(measure, f"grams binary, {kinds}").toArrow()
-    values = list(zip(*(found[n].to_pylist() for n in names)))
-    return [np.frombuffer(g.as_buffer(), np.int32) for g in found["grams"]], values
+    sample = rows.mapInArrow(measure, f"grams binary, _place long, {kinds}").repartition(1).sortWithinPartitions("_place")
+    found = sample.mapInArrow(train, "model binary").first()
+    # Without any row there may be no task either.
+    return pickle.loads(found.model) if found else fit([], [])

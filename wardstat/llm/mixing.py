@@ -12,13 +12,14 @@ from __future__ import annotations
 import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm.linear import LinearModel, grams, labelled_sample
+from wardstat.llm.linear import LinearModel, fitted_on_sample, grams
 from wardstat.llm.tables import read_table
 from wardstat.session import checkpoint_root
 
@@ -41,12 +42,16 @@ LENGTHS = (1, 4, 16, 64)
 class DomainClassifier:
     """One linear model for each domain; a text's shares are their probabilities scaled to sum to 1."""
 
-    def __init__(self, texts: list[np.ndarray], domains: list[str], names: list[str]):
+    def __init__(self, texts: list[np.ndarray], domains: list[str]):
         own = np.array(domains, object)
         nothing = np.zeros((len(texts), 0))
-        self.models = [LinearModel(texts, nothing, (own == n).astype(int)) for n in names] if len(names) > 1 else []
-        #: N-grams that any of the models weighs; the others are left out before the models look.
-        self.weighed = np.any([m.column >= 0 for m in self.models], axis=0) if self.models else None
+        self.names = sorted(set(domains)) or ["all"]
+        self.models = [LinearModel(texts, nothing, (own == n).astype(int)) for n in self.names] if len(self.names) > 1 else []
+
+    @cached_property
+    def weighed(self) -> np.ndarray:
+        """Whether any of the models weighs an n-gram; the others are left out before the models look."""
+        return np.any([m.column >= 0 for m in self.models], axis=0)
 
     def shares(self, texts: list[str | None]) -> np.ndarray:
         """One row a text, one column a domain."""
@@ -143,10 +148,10 @@ def fit_mix(documents: DataFrame, labels: DataFrame, weights: dict[str, float],
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
-    texts, found = labelled_sample(documents, labels.where(F.col("domain").isin(list(weights))), ["domain"], WIDTHS, SAMPLE)
-    own = [d for (d,) in found]
-    names = sorted(set(own)) or ["all"]
-    mix = Mix(names, DomainClassifier(texts, own, names), least_rate)
+    fit = lambda texts, values: DomainClassifier(texts, [d for (d,) in values])
+    classifier = fitted_on_sample(documents, labels.where(F.col("domain").isin(list(weights))), ["domain"], WIDTHS, fit, SAMPLE)
+    names = classifier.names
+    mix = Mix(names, classifier, least_rate)
     measured = documents.select("doc_id", document_shares(spark, mix).alias("measured")).checkpoint()
     tokens, share = F.col("measured.tokens"), [F.col("measured.shares")[d] for d in range(len(names))]
 

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm.linear import LinearModel, grams, labelled_sample
+from wardstat.llm.linear import LinearModel, fitted_on_sample, grams
 from wardstat.llm.tables import read_table
 
 #: Bytes of the n-grams: word stems, and whole beginnings of words.
@@ -61,10 +61,13 @@ def fit_chain(documents: DataFrame, labels: DataFrame, categories: list[str]) ->
 
     Fitted on a bounded sample of labelled documents; without any, all probabilities are 0.
     """
-    texts, values = labelled_sample(documents, labels, categories, WIDTHS)
-    order = np.random.default_rng(0).permutation(len(texts))
-    rows = np.array(values, np.int64).reshape(len(texts), len(categories))
-    return ClassifierChain([texts[i] for i in order], rows[order])
+
+    def fit(texts: list[np.ndarray], values: list[tuple]) -> ClassifierChain:
+        order = np.random.default_rng(0).permutation(len(texts))
+        rows = np.array(values, np.int64).reshape(len(texts), len(categories))
+        return ClassifierChain([texts[i] for i in order], rows[order])
+
+    return fitted_on_sample(documents, labels, categories, WIDTHS, fit)
 
 
 def category_probabilities(spark: SparkSession, chain: ClassifierChain, text: str = "text") -> Column:
