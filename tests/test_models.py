@@ -187,3 +187,12 @@ def test_the_change_log_puts_equal_rows_of_a_load_together_before_it_ranks_them(
     plan = history.tuples_per_stamp(log)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" in plan[plan.index("Window"):]
     assert [(r.changed_columns, r.changed_at) for r in history.facility_change_log(log).collect()] == [("city", T2)]
+
+
+def test_each_contact_of_a_facility_is_cleaned_once(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(diagnostics, "settled", lambda df: stored.append(df) or df)
+    log = landing(spark, [row(survey_measure_id=str(n)) for n in range(50)] + [row(facility_id="2", address=None)])
+    keys = {tuple(r) for r in diagnostics.facility_link_keys(log).collect()}
+    assert keys == {("010001", "P|5550101"), ("010001", "A|1 MAIN ST|35000"), ("2", "P|5550101")}
+    assert stored[0].count() == 2

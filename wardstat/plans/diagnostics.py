@@ -238,9 +238,10 @@ def facility_link_keys(landing: DataFrame, min_phone_digits: int = 7) -> DataFra
 
     Phones are reduced to their digits (at least `min_phone_digits`); addresses are
     trimmed, white space collapsed and upper-cased, and paired with the first five
-    characters of the ZIP code.
+    characters of the ZIP code. Each distinct contact of a facility is cleaned once, not on every row.
     """
-    rows = landing.where(F.col("facility_id").isNotNull())
+    contact = ["facility_id", "telephone_number", "address", "zip_code"]
+    rows = settled(landing.where(F.col("facility_id").isNotNull()).select(*contact).distinct())
     digits = F.regexp_replace(F.col("telephone_number"), "[^0-9]", "")
     phone = rows.where(F.length(digits) >= min_phone_digits).select(
         "facility_id", F.concat(F.lit("P|"), digits).alias("key")
@@ -249,7 +250,7 @@ def facility_link_keys(landing: DataFrame, min_phone_digits: int = 7) -> DataFra
     place = rows.where(F.col("address").isNotNull() & F.col("zip_code").isNotNull()).select(
         "facility_id", F.concat(F.lit("A|"), address, F.lit("|"), F.substring("zip_code", 1, 5)).alias("key")
     )
-    return phone.unionByName(place).distinct()
+    return settled(phone.unionByName(place).distinct())
 
 
 def facility_entity_resolution(landing: DataFrame) -> DataFrame:
