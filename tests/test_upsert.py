@@ -1,15 +1,18 @@
 """Bucketed tables: their size decides the buckets, and merges keep to them."""
 
 import contextlib
+import datetime as dt
 import io
 
 from pyspark.sql import functions as F
 
 from builders import T1, T2, landing, row
 from wardstat.operators import upsert as buckets
+from wardstat.operators.latest import newest_only
 from wardstat.plans import staging
 from wardstat.plans.incremental import merge_responses, read_responses, write_responses
 from wardstat.streaming.monitor import hourly_counts, monitor_batch, read_monitor, state_of_dates
+from wardstat.spec import LOAD_STAMP, RESPONSE_KEYS
 
 
 def _rows(df):
@@ -26,6 +29,17 @@ def test_hot_facility_and_null_ids_merge_into_the_stored_buckets(spark, scratch)
     assert _rows(read_responses(spark, scratch)) == _rows(staging.staging_survey_responses(landing(spark, old + new)))
 
 
+def test_rows_of_earlier_loads_are_left_out_before_ranking(spark):
+    """Also where ids or stamps are missing, and where the newest stamp of a key comes twice."""
+    rows = [row(survey_measure_id=f"M{i}", _loaded_at=T1 + dt.timedelta(days=d)) for i in range(100) for d in range(20)]
+    rows += [row(facility_id=None, _loaded_at=T1), row(facility_id=None, _loaded_at=T2), row(survey_measure_id=None, _loaded_at=None)]
+    rows += [row(survey_measure_id="M7", star_rating="5", _loaded_at=T1 + dt.timedelta(days=19))]
+    log = landing(spark, rows)
+    left = newest_only(log, RESPONSE_KEYS, LOAD_STAMP)
+    assert 103 <= left.count() < 500
+    assert _rows(staging.latest_raw_responses(left)) == _rows(staging.latest_raw_responses(log))
+
+
 def test_buckets_grow_with_the_table(spark, scratch, monkeypatch):
     monkeypatch.setattr(buckets, "BUCKET_ROWS", 10)
     monkeypatch.setattr(buckets, "LEAST_BUCKETS", 2)
