@@ -37,8 +37,8 @@ def test_every_load_equals_a_rebuild(spark, data_root, scratch):
 def test_only_touched_facilities_are_ranked(spark, scratch, monkeypatch):
     maintained.take_in_load(landing(spark, [row(), row(facility_id="010002")]), lookup(spark), scratch)
     ranked = []
-    plain = maintained.latest_raw_responses
-    monkeypatch.setattr(maintained, "latest_raw_responses", lambda df: ranked.append({r.facility_id for r in df.collect()}) or plain(df))
+    for name in ("newest_only", "stored_responses"):
+        monkeypatch.setattr(maintained, name, lambda df, *by, plain=getattr(maintained, name): ranked.append({r.facility_id for r in df.collect()}) or plain(df, *by))
     built = maintained.take_in_load(landing(spark, [row(star_rating="5", _loaded_at=T2), row(facility_id=None)]), lookup(spark), scratch)
     assert ranked == [{"010001", None}, {"010001", None}]
     assert [(r.facility_id, r.overall_star_rating) for r in built.collect()] == [("010001", 5)]

@@ -2,7 +2,7 @@
 
 Three tables only ever grow between merges:
 
-* `responses`: of each load, the best landing row per facility and measure,
+* `responses`: of each load, the newest landing rows per facility and measure, ranked when they are read,
 * `hospital_tuples`: of each load, every distinct set of hospital columns with its first and last stamp,
 * `survey_results_fact`: the scorecards of the facilities that a load touched.
 
@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from wardstat.functions.keys import version_key
 from wardstat.operators.history import validity_interval
-from wardstat.operators.latest import latest_per_key
+from wardstat.operators.latest import latest_per_key, newest_only
+from wardstat.operators.relational import BROADCAST_ROWS, small_side
 from wardstat.plans.marts import geography_dimension, survey_results_fact
-from wardstat.plans.staging import latest_raw_responses, typed_responses
+from wardstat.plans.staging import latest_raw_responses, stored_responses, typed_responses
 from wardstat.session import settled
 from wardstat.sources.versions import Change, is_stored, newest_rows, read_stored
-from wardstat.spec import HOSPITAL_ATTRIBUTES, HOSPITAL_COLUMNS, LANDING_COLUMNS, LOAD_STAMP, OPEN_END
+from wardstat.spec import HOSPITAL_ATTRIBUTES, HOSPITAL_COLUMNS, LANDING_COLUMNS, LOAD_STAMP, OPEN_END, RESPONSE_KEYS
 
 RESPONSES, TUPLES, FACT = "responses", "hospital_tuples", "survey_results_fact"
 
@@ -59,11 +60,11 @@ def take_in_load(rows: DataFrame, lookup: DataFrame, root: str) -> DataFrame:
     by taking the whole log into a new root.
     """
     change = Change(rows.sparkSession, root, replaces=False)
-    responses = change.write(RESPONSES, latest_raw_responses(rows).select(*LANDING_COLUMNS))
+    responses = change.write(RESPONSES, newest_only(rows, RESPONSE_KEYS, LOAD_STAMP).select(*LANDING_COLUMNS))
     tuples = change.write(TUPLES, hospital_tuples(rows))
-    touched = tuples.where("facility_id IS NOT NULL").select("facility_id").distinct()
+    touched = small_side(settled(tuples.where("facility_id IS NOT NULL").select("facility_id").distinct()), BROADCAST_ROWS)
     hospitals = settled(latest_hospitals(_with_stored(tuples, root, TUPLES, touched)))
-    latest = typed_responses(latest_raw_responses(_with_stored(responses, root, RESPONSES, touched)))
+    latest = stored_responses(_with_stored(responses, root, RESPONSES, touched))
     fact = survey_results_fact(latest, hospitals, geography_dimension(hospitals, lookup))
     built = change.write(FACT, fact.withColumn("version", F.lit(change.version)))
     change.publish()
