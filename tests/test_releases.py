@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from builders import T1, T2, T3, landing, lookup, row
 from wardstat import jobs
+from wardstat.plans import releases
 from wardstat.plans.diagnostics import repaired_ids
 from wardstat.plans.history import restated_values
 from wardstat.plans.loading import load_new_files, read_load_entries
@@ -87,6 +88,19 @@ def test_preview_lists_changed_values_only(spark):
                    ("010001", Decimal(7), None, False)}
 
 
+def test_preview_does_not_shuffle_the_log(spark, monkeypatch):
+    """Whatever Spark makes of the sizes: a log is far larger than the ids of waiting files."""
+    plans, plain, name = [], releases.stored_responses, "spark.sql.autoBroadcastJoinThreshold"
+    monkeypatch.setattr(releases, "stored_responses", lambda df: plans.append(df._jdf.queryExecution().sparkPlan().toString()) or plain(df))
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        scorecard_changes(landing(spark, [row()]), landing(spark, [row(star_rating="4", _loaded_at=T2)]))
+    finally:
+        spark.conf.set(name, before)
+    assert len(plans) == 2 and all("BroadcastHashJoin" in p and "SortMergeJoin" not in p for p in plans)
+
+
 def test_id_repair_does_not_shuffle_the_log(spark):
     """Whatever Spark makes of the sizes: a log is far larger than its damaged ids."""
     log = landing(spark, [row(facility_id=f) for f in ("010001", "10001")])
